@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import decimal
 import math
 import os
 import tempfile
@@ -55,6 +56,8 @@ def duck(sf_dir):
 def _norm(v, digits):
     if v is None:
         return (0, "")
+    if isinstance(v, decimal.Decimal):
+        v = float(v)
     if isinstance(v, bool):
         return (1, str(int(v)))
     if isinstance(v, float):
