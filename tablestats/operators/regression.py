@@ -125,7 +125,8 @@ def partial_residual(design: DataFrame, beta: Sequence[float],
     return wide.selectExpr(f"stack({len(terms)}, {body}) AS (term, value)")
 
 
-def _system(row: dict, size: int):
+def system_from_sums(row: dict, size: int):
+    """XᵀX, Xᵀy and the row count from a row of `gram_sums` (response last)."""
     g = unpack_gram(row, size)
     return g[:-1, :-1], g[:-1, -1], int(row["n"] or 0)
 
@@ -142,7 +143,7 @@ def ols(design: DataFrame, terms: Sequence[str] = DESIGN_TERMS,
     def solve(frames):
         for pdf in frames:
             for row in pdf.to_dict("records"):
-                xtx, xty, n = _system(row, size)
+                xtx, xty, n = system_from_sums(row, size)
                 beta = solve_least_squares(xtx, xty, n)
                 yield pd.DataFrame({"term": list(terms), "estimate": beta})
 
@@ -168,7 +169,7 @@ def ols_by(design: DataFrame, keys: Sequence[str], terms: Sequence[str] = DESIGN
         for pdf in frames:
             out = []
             for row in pdf.to_dict("records"):
-                xtx, xty, n = _system(row, size)
+                xtx, xty, n = system_from_sums(row, size)
                 try:
                     beta = list(solve_least_squares(xtx, xty, n))
                 except SingularDesign:
@@ -189,7 +190,7 @@ def ols_coefficients(design: DataFrame, terms: Sequence[str] = DESIGN_TERMS,
     """
     size = len(terms) + 1
     row = gram_sums(design, tuple(terms) + (response,)).first().asDict()
-    xtx, xty, n = _system(row, size)
+    xtx, xty, n = system_from_sums(row, size)
     return solve_least_squares(xtx, xty, n), row
 
 
@@ -210,7 +211,7 @@ def _descent(design: DataFrame, tol: float, max_sweeps: int, trace: bool,
     def run(frames):
         for pdf in frames:
             for row in pdf.to_dict("records"):
-                xtx, xty, n = _system(row, size)
+                xtx, xty, n = system_from_sums(row, size)
                 out = []
                 last = None
                 for sweep, beta, change in coordinate_sweeps(xtx, xty, n, tol, max_sweeps):

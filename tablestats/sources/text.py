@@ -28,17 +28,20 @@ def read_lines(spark: SparkSession, path: str, line_sep: str = "\n") -> DataFram
             .text(path))
 
 
-def _raw_with_position(reader_df: DataFrame, root: str) -> DataFrame:
+def lines_with_position(reader_df: DataFrame, root: str, with_row: bool = True) -> DataFrame:
+    """Lines with their file (relative to `root`), split offset, landing time and,
+    with `with_row`, a row id that grows by one per line within a split."""
     root_pattern = re.escape(_root_path(root)) + "/(.*)$"
     path = F.col("_metadata.file_path")
     rel = F.regexp_extract(path, root_pattern, 1)
-    return reader_df.select(
+    cols = [
         F.when(rel == F.lit(""), path).otherwise(rel).alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
-        F.monotonically_increasing_id().alias("_row"),
-        F.col("value"),
-    )
+    ]
+    if with_row:
+        cols.append(F.monotonically_increasing_id().alias("_row"))
+    return reader_df.select(*cols, F.col("value"))
 
 
 def number_lines(raw: DataFrame) -> DataFrame:
@@ -74,7 +77,7 @@ def read_landed_lines(spark: SparkSession, root: str, line_sep: str = "\n") -> D
     `file_name` is the path relative to `root`; `arrived_at` is the file's
     modification time, when it landed.
     """
-    raw = _raw_with_position(read_lines(spark, root, line_sep), root)
+    raw = lines_with_position(read_lines(spark, root, line_sep), root)
     return number_lines(raw)
 
 
