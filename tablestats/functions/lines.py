@@ -19,9 +19,17 @@ from tablestats.schema import (
 )
 
 # An integer field: optional minus sign and digits (range checked separately).
-INTEGER_PATTERN = r"^-?[0-9]+$"
+# `\z` anchors at the very end: `$` would also match before a trailing carriage return.
+INTEGER_PATTERN = r"\A-?[0-9]+\z"
 # A whole field that is exactly NA: preceded by start or comma, followed by comma or end.
 MISSING_FIELD_PATTERN = r"(?<![^,])NA(?![^,])"
+# Field shapes of a well-formed line: integer fields are NA or digits, text is anything but a comma.
+_INTEGER_FIELD = "(?:NA|-?[0-9]+)"
+_TEXT_FIELD = "[^,]*"
+WELL_FORMED_PATTERN = (r"\A" + ",".join(_TEXT_FIELD if i in TEXT_POSITIONS else _INTEGER_FIELD
+                                        for i in range(len(FLIGHT_FIELDS))) + r"\z")
+# Digit runs this long may fall outside 32 bits; only such lines need the exact range check.
+_LONG_NUMBER_PATTERN = "[0-9]{10}"
 
 
 def _col(c: Column | str) -> Column:
@@ -55,23 +63,38 @@ def integer_field_ok(field: Column) -> Column:
     )
 
 
+def comma_count(value: Column | str = "value") -> Column:
+    """Number of commas in a line, without splitting it."""
+    v = _col(value)
+    return F.length(v) - F.length(F.translate(v, ",", ""))
+
+
+def integer_fields_in_range(parts: Column) -> Column:
+    """True when every integer field of a split 29-field line is `NA` or fits 32 bits."""
+    ok = None
+    for i in INTEGER_POSITIONS:
+        c = integer_field_ok(field_at(parts, i))
+        ok = c if ok is None else (ok & c)
+    return ok
+
+
 def malformed_reason(value: Column | str = "value", parts: Column | str | None = None) -> Column:
     """Why a non-header line cannot be typed, or null when it is well-formed.
 
     `blank` for an empty line, else `field_count` when it does not have exactly
     29 fields, else `bad_integer` when an integer field is neither `NA` nor a
-    32-bit integer.
+    32-bit integer. The common path is a comma count and one anchored pattern
+    per line; lines are split for the exact range check only when they hold a
+    run of ten or more digits.
     """
     v = _col(value)
     p = fields(v) if parts is None else _col(parts)
-    ints_ok = None
-    for i in INTEGER_POSITIONS:
-        ok = integer_field_ok(field_at(p, i))
-        ints_ok = ok if ints_ok is None else (ints_ok & ok)
+    shape_ok = v.rlike(WELL_FORMED_PATTERN)
+    range_ok = ~v.rlike(_LONG_NUMBER_PATTERN) | integer_fields_in_range(p)
     return (
         F.when(v == F.lit(""), F.lit("blank"))
-        .when(F.size(p) != len(FLIGHT_FIELDS), F.lit("field_count"))
-        .when(~ints_ok, F.lit("bad_integer"))
+        .when(comma_count(v) != len(FLIGHT_FIELDS) - 1, F.lit("field_count"))
+        .when(~(shape_ok & range_ok), F.lit("bad_integer"))
     )
 
 
