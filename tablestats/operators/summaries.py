@@ -102,13 +102,24 @@ def reconcile_counts(counts: DataFrame, rows: DataFrame, n_col: str = "n") -> Da
                       (F.coalesce(group_total, F.lit(0)) == n_rows).alias("ok"))
 
 
-def checked_counts(counts: DataFrame, rows: DataFrame, n_col: str = "n") -> DataFrame:
-    """The group counts, failing the job when they do not add up to the row count."""
-    group_total = counts.agg(F.coalesce(F.sum(n_col).cast("long"), F.lit(0))).scalar()
-    n_rows = rows.agg(F.count(F.lit(1))).scalar()
-    check = F.assert_true(group_total == n_rows,
-                          F.lit("group counts do not add up to the row count"))
-    return counts.where(check.isNull())
+def checked_counts(df: DataFrame, keys: Sequence[str], n_col: str = "n") -> DataFrame:
+    """Rows per key, failing the job when the counts do not add up to the row count.
+
+    One rollup gives the per-key counts and, from the same scan, a grand total
+    aggregated on its own; the check compares the two through a scalar subquery
+    that reuses the rollup's shuffle instead of reading the input again.
+    """
+    grouped = df.rollup(*keys).agg(F.count(F.lit(1)).alias(n_col),
+                                   F.grouping_id().alias("_level"))
+    per_key = F.col("_level") == 0
+    check = grouped.agg(
+        F.coalesce(F.sum(F.when(per_key, F.col(n_col))), F.lit(0)).cast("long")
+        == F.coalesce(F.max(F.when(~per_key, F.col(n_col))), F.lit(0))).scalar()
+    ok = F.assert_true(check, F.lit("group counts do not add up to the row count"))
+    # The filter reads the count itself, so it stays above the rollup and the
+    # rollup's shuffle is the same one the check reads.
+    key_count = F.when(per_key, F.col(n_col))
+    return grouped.where(key_count.isNotNull() & ok.isNull()).select(*keys, n_col)
 
 
 def preview(df: DataFrame, n: int = 5, order_by: Sequence[Column] | None = None) -> DataFrame:

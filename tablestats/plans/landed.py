@@ -122,8 +122,8 @@ def origin_flight_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The job fails if the counts do not add up to the number of data lines.
     """
-    data = _data_lines(spark, data_dir)
-    return summaries.checked_counts(_origin_counts(data), data, "n")
+    data = _data_lines(spark, data_dir).select(_origin_text().alias("Origin"))
+    return summaries.checked_counts(data, ["Origin"], "n")
 
 
 ORIGIN_FLIGHT_COUNTS_SQL = PARSED_LINES_SQL + "SELECT Origin, count(*) AS n FROM parsed GROUP BY Origin"
