@@ -452,3 +452,27 @@ def batch_totals_udf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BATCH_TOTALS_UDF_SQL = "SELECT count(*) AS n, CAST(sum(ArrDelay) AS BIGINT) AS total FROM ontime"
+
+
+def route_distance_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airport pairs whose recorded distance takes more than one value.
+
+    Distance is fixed per origin-destination pair, so more than one value marks
+    a data error. Per pair: flights with a distance, the number of distinct
+    values and their range. The distinct count groups by (pair, distance)
+    first, so a busy pair costs one row per distinct value.
+    """
+    df = ontime(spark, data_dir).where(F.col("Distance").isNotNull())
+    out = df.groupBy("Origin", "Dest").agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.count_distinct("Distance").alias("distances"),
+        F.min("Distance").alias("distance_min"),
+        F.max("Distance").alias("distance_max"))
+    return out.where(F.col("distances") > 1)
+
+
+ROUTE_DISTANCE_CONFLICTS_SQL = """
+SELECT Origin, Dest, count(*) AS flights, count(DISTINCT Distance) AS distances,
+       min(Distance) AS distance_min, max(Distance) AS distance_max
+FROM ontime WHERE Distance IS NOT NULL GROUP BY Origin, Dest HAVING count(DISTINCT Distance) > 1
+"""

@@ -36,6 +36,7 @@ CASES = [
     (flights.reduce_delay_by_origin, flights.REDUCE_DELAY_BY_ORIGIN_SQL),
     (flights.group_median_udf, flights.GROUP_MEDIAN_UDF_SQL),
     (flights.batch_totals_udf, flights.BATCH_TOTALS_UDF_SQL),
+    (flights.route_distance_conflicts, flights.ROUTE_DISTANCE_CONFLICTS_SQL),
 ]
 
 
