@@ -83,18 +83,19 @@ def malformed_reason(value: Column | str = "value", parts: Column | str | None =
 
     `blank` for an empty line, else `field_count` when it does not have exactly
     29 fields, else `bad_integer` when an integer field is neither `NA` nor a
-    32-bit integer. The common path is a comma count and one anchored pattern
-    per line; lines are split for the exact range check only when they hold a
-    run of ten or more digits.
+    32-bit integer. A well-formed line costs one anchored pattern; the reason
+    is worked out only for the others, and lines are split for the exact range
+    check only when they hold a run of ten or more digits.
     """
     v = _col(value)
     p = fields(v) if parts is None else _col(parts)
     shape_ok = v.rlike(WELL_FORMED_PATTERN)
     range_ok = ~v.rlike(_LONG_NUMBER_PATTERN) | integer_fields_in_range(p)
     return (
-        F.when(v == F.lit(""), F.lit("blank"))
+        F.when(shape_ok & range_ok, F.lit(None).cast("string"))
+        .when(v == F.lit(""), F.lit("blank"))
         .when(comma_count(v) != len(FLIGHT_FIELDS) - 1, F.lit("field_count"))
-        .when(~(shape_ok & range_ok), F.lit("bad_integer"))
+        .otherwise(F.lit("bad_integer"))
     )
 
 
