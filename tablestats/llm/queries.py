@@ -3,11 +3,45 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tablestats.llm import jaccard
+from tablestats.llm import decontaminate, fingerprints, jaccard, packing, repeats, secrets, sharding
 from tablestats.plans.tables import read_table
 
 
+def packed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Length bucket and token-budget batch of every document."""
+    return packing.pack(read_table(spark, data_dir, "documents"))
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sixteen shards of near equal bytes, with each document's place in its shard."""
+    documents = read_table(spark, data_dir, "documents")
+    metadata = {"size": sharding.text_bytes(), "position": F.col("doc_id"), "source": F.crc32("source")}
+    return sharding.placed(sharding.kd_shards(documents, metadata, shards=16))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds credentials, with counts and a digest of the general kinds."""
+    return secrets.secret_report(secrets.find_secrets(read_table(spark, data_dir, "documents")))
+
+
+def fingerprint_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint, compared with those of an edited copy and of the next document."""
+    return fingerprints.compare_with_edits(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document repeat earlier text, and a digest of what is left."""
+    return repeats.remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items found inside documents."""
+    return decontaminate.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
 def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shingle count and the smallest id among its near copies."""
     return jaccard.similar_groups(read_table(spark, data_dir, "documents"))
