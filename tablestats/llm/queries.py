@@ -5,8 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablestats.llm import decontaminate, fingerprints, jaccard, packing, repeats, secrets, sharding
+from tablestats.llm import decontaminate, fingerprints, jaccard, language, packing, repeats, secrets, sharding, warc
 from tablestats.plans.tables import read_table
+from tablestats.sources.paths import scratch_path
+
+
+def _remainder(parts: int):
+    """A fixed split of the documents, to keep some of them out of training."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
 
 
 def packed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,6 +20,15 @@ def packed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack(read_table(spark, data_dir, "documents"))
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, by a network that a quarter of the documents had no part in."""
+    documents = read_table(spark, data_dir, "documents")
+    held_out = F.coalesce(_remainder(4) == 2, F.lit(False))
+    network = language.fit(documents.where(~held_out))
+    return language.identify(documents.select("doc_id", "text"), network).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sixteen shards of near equal bytes, with each document's place in its shard."""
     documents = read_table(spark, data_dir, "documents")
@@ -37,6 +52,14 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to compressed web archives and list the records read back from them."""
+    folder = scratch_path(spark, "warc")
+    archives = warc.write_archives(read_table(spark, data_dir, "pages"), folder)
+    return warc.read_archives(archives, folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items found inside documents."""
     return decontaminate.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
