@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablestats.llm import decontaminate, fingerprints, jaccard, language, packing, repeats, secrets, sharding, warc
+from tablestats.llm import decontaminate, fingerprints, jaccard, language, packing, repeats, secrets, sharding, toxicity, warc
 from tablestats.plans.tables import read_table
 from tablestats.sources.paths import scratch_path
 
@@ -20,6 +20,16 @@ def packed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack(read_table(spark, data_dir, "documents"))
 
 
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from labels of four fifths of them."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(_remainder(5) == 0, F.lit(False))
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
+    classifier = toxicity.fit(documents.where(~held_out).join(labels, "doc_id"))
+    return toxicity.score(documents, classifier).select(
+        "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document, by a network that a quarter of the documents had no part in."""
     documents = read_table(spark, data_dir, "documents")
