@@ -34,9 +34,9 @@ from tablestats.llm.tables import stored
 SHINGLE_WORDS = 5
 #: Least similarity of linked documents, as a fraction.
 SIMILARITY = (3, 4)
-#: Shingles in more than this share of documents count as frequent; at most
-#: (mean number of shingles) / share of them exist, whatever the corpus size.
-FREQUENT_SHARE = 1 / 1000
+#: Shingles counted together when looking for frequent ones, and the most frequent ones kept.
+COUNTED_TOGETHER = 4 << 20
+FREQUENT = 2_000_000
 BLOCK = 256
 COMMON = 16
 
@@ -46,33 +46,45 @@ def set_number(shingles: np.ndarray) -> int:
     return int(mix(np.array([mix(shingles).sum(dtype=np.uint64) + np.uint64(len(shingles))])).view(np.int64)[0])
 
 
-def frequent_shingles(texts: DataFrame, share: float = FREQUENT_SHARE) -> dict[str, np.ndarray]:
-    """Shingles that about `share` of all documents hold, in ascending order, with their counts.
+def frequent_shingles(texts: DataFrame, most: int = FREQUENT) -> dict[str, np.ndarray]:
+    """The shingles that most documents share, at most `most` of them, in ascending order with their counts.
 
-    Every text is read. A shingle is counted where it repeats among neighbouring
-    documents, as any frequent one does; the counts only order the pivots.
+    Every text is read. A shingle is counted where it repeats among the documents
+    of a task, as any frequent one does; the counts only order the pivots.
     """
+    def count(sets: list[np.ndarray]) -> pa.RecordBatch:
+        every = np.sort(np.concatenate(sets))
+        first = np.flatnonzero(np.concatenate([[True], every[1:] != every[:-1]]))
+        n = np.diff([*first, len(every)])
+        return pa.record_batch({"shingle": every[first[n > 1]].view(np.int64), "n": n[n > 1]})
+
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
+        sets, size = [], 0
         for batch in slices(batches, "text"):
-            sets = [s for s in shingle_sets(words(batch.column("text"), fold_case=True), SHINGLE_WORDS) if len(s)]
-            new = []
-            for s in sets:
-                if (number := set_number(s)) not in seen:
+            for s in shingle_sets(words(batch.column("text"), fold_case=True), SHINGLE_WORDS):
+                if len(s) and (number := set_number(s)) not in seen:
                     seen.add(number)
-                    new.append(s)
-            if new:
-                every = np.sort(np.concatenate(new))
-                first = np.flatnonzero(np.concatenate([[True], every[1:] != every[:-1]]))
-                n = np.diff([*first, len(every)])
-                yield pa.record_batch({"shingle": every[first[n > 1]].view(np.int64), "n": n[n > 1]})
-
-    counts = texts.select("text").mapInArrow(repeated, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    least = max(3, int(texts.count() * share / 2))
+                    sets.append(s)
+                    size += len(s)
+            if size >= COUNTED_TOGETHER:
+                yield count(sets)
+                sets, size = [], 0
+        if sets:
+            yield count(sets)
+
+    counts = stored(texts.select("text").mapInArrow(repeated, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")), "frequent")
+    sizes = counts.groupBy(F.least("n", F.lit(1000)).alias("n")).count().orderBy(F.desc("n")).collect()
+    least, total = 2, 0
+    for row in sizes:
+        total += row["count"]
+        if total > most:
+            least = row.n + 1
+            break
     rows = counts.where(F.col("n") >= least).toPandas()
     shingles = rows["shingle"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(shingles)
-    return {"shingles": shingles[order], "counts": rows["n"].to_numpy(np.int64)[order]}
+    return {"shingles": shingles[order], "counts": np.minimum(rows["n"].to_numpy(np.int64)[order], 2 ** 31 - 1).astype(np.int32)}
 
 
 def overlaps(sets: list[np.ndarray], others: list[np.ndarray]) -> np.ndarray:
@@ -198,11 +210,12 @@ def similar_groups(documents: DataFrame, similarity: tuple[int, int] = SIMILARIT
 
     # The smaller of two linked sets has their first common pivot even earlier.
     nearer = F.col("n") - F.ceil(F.col("n") * 2 * part / (part + whole)) + 1
-    copies = described.where("pivots is not null").select("node", (nearer).alias("nearer"), F.posexplode("pivots").alias("at", "pivot"))
-    region = Window.partitionBy("pivot").orderBy(F.col("at") >= F.col("nearer"), "node")
-    edges = (copies.select("node", F.first("node").over(region).alias("low"),
-                           F.first(F.col("at") < F.col("nearer")).over(region).alias("meets"))
-             .where("meets and node != low").select(F.col("node").alias("a"), F.col("low").alias("b")))
+    copies = described.where("pivots is not null").select("node", "n", nearer.alias("nearer"), F.posexplode("pivots").alias("at", "pivot"))
+    # In ascending order of size, a set can only be linked with earlier ones if one of those near the pivot is large enough.
+    region = Window.partitionBy("pivot").orderBy("n", "node")
+    largest = F.max(F.when(F.col("at") < F.col("nearer"), F.col("n"))).over(region.rowsBetween(Window.unboundedPreceding, -1))
+    edges = (copies.select("node", F.lag("node").over(region).alias("before"), (largest * whole >= F.col("n") * part).alias("meets"))
+             .where("meets and node != before").select(F.col("node").alias("a"), F.col("before").alias("b")))
     near = connected_components(edges).select("node", F.col("component").alias("area"))
 
     nodes = described.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
