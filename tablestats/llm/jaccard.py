@@ -36,7 +36,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = (3, 4)
 #: Shingles counted together when looking for frequent ones, and the most frequent ones kept.
 COUNTED_TOGETHER = 4 << 20
-FREQUENT = 2_000_000
+FREQUENT = 250_000
 BLOCK = 256
 COMMON = 16
 
@@ -81,10 +81,10 @@ def frequent_shingles(texts: DataFrame, most: int = FREQUENT) -> dict[str, np.nd
         if total > most:
             least = row.n + 1
             break
-    rows = counts.where(F.col("n") >= least).toPandas()
-    shingles = rows["shingle"].to_numpy(np.int64).view(np.uint64)
+    rows = counts.where(F.col("n") >= least).select("shingle", F.least("n", F.lit(2 ** 31 - 1)).cast("int").alias("n")).toArrow()
+    shingles = rows.column("shingle").to_numpy().view(np.uint64)
     order = np.argsort(shingles)
-    return {"shingles": shingles[order], "counts": np.minimum(rows["n"].to_numpy(np.int64)[order], 2 ** 31 - 1).astype(np.int32)}
+    return {"shingles": shingles[order], "counts": rows.column("n").to_numpy()[order]}
 
 
 def overlaps(sets: list[np.ndarray], others: list[np.ndarray]) -> np.ndarray:
