@@ -36,7 +36,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = (3, 4)
 #: Shingles counted together when looking for frequent ones, and the most frequent ones kept.
 COUNTED_TOGETHER = 4 << 20
-FREQUENT = 250_000
+FREQUENT = 700_000
 BLOCK = 256
 COMMON = 16
 
@@ -81,7 +81,7 @@ def frequent_shingles(texts: DataFrame, most: int = FREQUENT) -> dict[str, np.nd
         if total > most:
             least = row.n + 1
             break
-    rows = counts.where(F.col("n") >= least).select("shingle", F.least("n", F.lit(2 ** 31 - 1)).cast("int").alias("n")).toArrow()
+    rows = counts.where(F.col("n") >= least).select("shingle", F.least("n", F.lit(2 ** 15 - 1)).cast("short").alias("n")).toArrow()
     shingles = rows.column("shingle").to_numpy().view(np.uint64)
     order = np.argsort(shingles)
     return {"shingles": shingles[order], "counts": rows.column("n").to_numpy()[order]}
@@ -89,9 +89,18 @@ def frequent_shingles(texts: DataFrame, most: int = FREQUENT) -> dict[str, np.nd
 
 def overlaps(sets: list[np.ndarray], others: list[np.ndarray]) -> np.ndarray:
     """Number of common shingles of every set with every other set."""
-    mine, theirs = np.concatenate(sets), np.concatenate(others)
-    common = np.intersect1d(mine, theirs)
     out = np.zeros((len(sets), len(others)), np.float32)
+    if len(sets) * len(others) <= 36:
+        for i, a in enumerate(sets):
+            for j, b in enumerate(others):
+                out[i, j] = len(np.intersect1d(a, b, assume_unique=True)) if sets is not others or i < j else out[j, i] if i != j else len(a)
+        return out
+    mine, theirs = np.concatenate(sets), np.concatenate(others)
+    if sets is others:
+        common, held = np.unique(mine, return_counts=True)
+        common = common[held > 1]
+    else:
+        common = np.intersect1d(mine, theirs)
     row_of = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     column_of = np.repeat(np.arange(len(others)), [len(s) for s in others])
     for at in range(0, len(common), 8192):
@@ -108,17 +117,31 @@ def overlaps(sets: list[np.ndarray], others: list[np.ndarray]) -> np.ndarray:
 def linked(sets: list[np.ndarray], others: list[np.ndarray], similarity: tuple[int, int]) -> np.ndarray:
     """Which sets reach the similarity with which others."""
     both = overlaps(sets, others).astype(np.int64)
+    if sets is others:
+        np.fill_diagonal(both, [len(s) for s in sets])
     union = np.array([len(s) for s in sets])[:, None] + np.array([len(s) for s in others])[None, :] - both
     return similarity[1] * both >= similarity[0] * union
 
 
+def _members(table: pa.Table, prefix: str = "") -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+    """Number, shingles and row of each distinct set in a table of texts.
+
+    A text that shares its `doc_id` with another one may have come along; it is left out.
+    """
+    expected = table.column(f"{prefix}node").to_numpy()
+    sets = list(shingle_sets(words(table.column(f"{prefix}text").combine_chunks(), fold_case=True), SHINGLE_WORDS))
+    rows = {}
+    for i, (s, node) in enumerate(zip(sets, expected)):
+        if len(s) and set_number(s) == node:
+            rows.setdefault(node, i)
+    at = np.array(sorted(rows.values()), np.int64)
+    return expected[at], [sets[i] for i in at], at
+
+
 def _block_links(similarity: tuple[int, int]):
     """Links inside a block: every node with the smallest node it is connected to there."""
     def run(table: pa.Table) -> pa.Table:
-        nodes = table.column("node").to_numpy()
-        keep = np.unique(nodes, return_index=True)[1]
-        nodes = nodes[keep]
-        sets = [table.column("shingles")[int(i)].values.to_numpy().view(np.uint64) for i in keep]
+        nodes, sets, _ = _members(table)
         near = linked(sets, sets, similarity)
         label = np.arange(len(nodes))
         while True:
@@ -136,10 +159,11 @@ def _outside_links(similarity: tuple[int, int]):
     def run(block: pa.Table, outside: pa.Table) -> pa.Table:
         found: list[tuple[int, int]] = []
         if block.num_rows and outside.num_rows:
-            nodes, part = block.column("node").to_numpy(), block.column("component").to_numpy()
-            queries, own = outside.column("outside_node").to_numpy(), outside.column("outside_component").to_numpy()
-            near = linked([s.values.to_numpy().view(np.uint64) for s in outside.column("outside_shingles")],
-                          [s.values.to_numpy().view(np.uint64) for s in block.column("shingles")], similarity)
+            _, sets, at = _members(block)
+            part = block.column("component").to_numpy()[at]
+            queries, others, at = _members(outside, "outside_")
+            own = outside.column("outside_component").to_numpy()[at]
+            near = linked(others, sets, similarity)
             for i, j in zip(*np.nonzero(near & (own[:, None] != part[None, :]))):
                 found.append((queries[i], part[j]))
         found = sorted(set(found))
@@ -160,9 +184,9 @@ def _join_blocks(members: DataFrame, parts: DataFrame, similarity: tuple[int, in
     groups = outside.groupBy("area").agg(F.ceil(F.count("*") / block).alias("groups"))
     queries = (outside.join(groups, "area").withColumn("group", F.pmod(F.xxhash64("node", F.lit(2)), "groups"))
                .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-               .select(*[F.col(c).alias(f"outside_{c}") for c in ("area", "block", "group", "node", "component", "shingles")]))
+               .select(*[F.col(c).alias(f"outside_{c}") for c in ("area", "block", "group", "node", "component", "text")]))
     blocks = (large.join(groups, "area").withColumn("group", F.explode(F.sequence(F.lit(0).cast("long"), F.col("groups") - 1)))
-              .select("area", "block", "group", "node", "component", "shingles"))
+              .select("area", "block", "group", "node", "component", "text"))
     across = (blocks.groupBy("area", "block", "group")
               .cogroup(queries.groupBy("outside_area", "outside_block", "outside_group"))
               .applyInArrow(_outside_links(similarity), "a long, b long"))
@@ -211,9 +235,10 @@ def similar_groups(documents: DataFrame, similarity: tuple[int, int] = SIMILARIT
     # The smaller of two linked sets has their first common pivot even earlier.
     nearer = F.col("n") - F.ceil(F.col("n") * 2 * part / (part + whole)) + 1
     copies = described.where("pivots is not null").select("node", "n", nearer.alias("nearer"), F.posexplode("pivots").alias("at", "pivot"))
+    copies = copies.select("pivot", "node", F.col("n").cast("int").alias("n"), F.when(F.col("at") < F.col("nearer"), F.col("n").cast("int")).alias("near"))
     # In ascending order of size, a set can only be linked with earlier ones if one of those near the pivot is large enough.
     region = Window.partitionBy("pivot").orderBy("n", "node")
-    largest = F.max(F.when(F.col("at") < F.col("nearer"), F.col("n"))).over(region.rowsBetween(Window.unboundedPreceding, -1))
+    largest = F.max("near").over(region.rowsBetween(Window.unboundedPreceding, -1))
     edges = (copies.select("node", F.lag("node").over(region).alias("before"), (largest * whole >= F.col("n") * part).alias("meets"))
              .where("meets and node != before").select(F.col("node").alias("a"), F.col("before").alias("b")))
     near = connected_components(edges).select("node", F.col("component").alias("area"))
@@ -223,16 +248,8 @@ def similar_groups(documents: DataFrame, similarity: tuple[int, int] = SIMILARIT
     wanted = nodes.join(near, "node").join(areas, "area").select(
         F.col("doc_id").alias("id"), F.col("node").alias("expected"), "area", "members")
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            found = list(shingle_sets(words(batch.column("text"), fold_case=True), SHINGLE_WORDS))
-            same = np.array([len(s) > 0 and set_number(s) == e for s, e in zip(found, batch.column("expected").to_pylist())])
-            kept = batch.filter(pa.array(same))
-            yield pa.record_batch({"area": kept.column("area"), "members": kept.column("members"), "node": kept.column("expected"),
-                                   "shingles": pa.array([s.view(np.int64) for s, ok in zip(found, same) if ok], pa.list_(pa.int64()))})
-
-    members = stored(texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("id"))).select("text", "expected", "area", "members")
-                     .mapInArrow(sets, "area long, members long, node long, shingles array<long>")
+    members = stored(texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")))
+                     .select("text", F.col("expected").alias("node"), "area", "members")
                      .withColumn("blocks", F.ceil(F.col("members") / block))
                      .withColumn("block", F.pmod(F.xxhash64("node"), "blocks")), "neighbourhoods")
 
