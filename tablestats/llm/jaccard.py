@@ -171,6 +171,40 @@ def _outside_links(similarity: tuple[int, int]):
     return run
 
 
+def _maybe_among(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Leave out most texts whose `doc_id` isn't among `wanted.id`, before they are moved.
+
+    The ids are marked in a bitmap of fixed size (8 MB), so some others may stay.
+    """
+    slot = lambda c: F.pmod(F.xxhash64(c), F.lit(1 << 26)) + 1
+    marks = (wanted.select(slot("id").alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("bucket"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("marks")))
+    at = F.bitmap_bit_position(slot("doc_id"))
+    byte = F.conv(F.hex(F.substring(F.col("marks"), (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return (texts.join(F.broadcast(marks), F.bitmap_bucket_number(slot("doc_id")) == F.col("bucket"))
+            .where(F.getbit(byte, (at % 8).cast("int")) == 1).select("doc_id", "text"))
+
+
+def _without_loners(members: DataFrame, similarity: tuple[int, int]) -> DataFrame:
+    """Leave out texts that have more shingles of their own than a linked text can have.
+
+    They came into a neighbourhood by a passage that they share with others.
+    """
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            sets = [s.view(np.int64) for s in shingle_sets(words(batch.column("text"), fold_case=True), SHINGLE_WORDS)]
+            yield pa.record_batch({"area": batch.column("area"), "node": batch.column("node"), "n": pa.array([len(s) for s in sets], pa.int32()),
+                                   "shingles": pa.array(sets, pa.list_(pa.int64()))})
+
+    part, whole = similarity
+    own = (members.select("area", "node", "text").mapInArrow(shingles, "area long, node long, n int, shingles array<long>")
+           .select("area", "node", "n", F.explode("shingles").alias("shingle"))
+           .groupBy("area", "shingle").agg(F.min("node").alias("node"), F.max("node").alias("other"), F.max("n").alias("n")).where("node = other")
+           .groupBy("node").agg(F.count("*").alias("own"), F.max("n").alias("n")))
+    loners = own.where(F.col("own") > F.col("n") - F.ceil(F.col("n") * part / whole)).select(F.col("node").alias("loner"))
+    return members.join(loners, F.col("node") == F.col("loner"), "left_anti")
+
+
 def _join_blocks(members: DataFrame, parts: DataFrame, similarity: tuple[int, int], block: int) -> DataFrame:
     """Complete the components of neighbourhoods of several blocks.
 
@@ -248,10 +282,15 @@ def similar_groups(documents: DataFrame, similarity: tuple[int, int] = SIMILARIT
     wanted = nodes.join(near, "node").join(areas, "area").select(
         F.col("doc_id").alias("id"), F.col("node").alias("expected"), "area", "members")
 
-    members = stored(texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")))
-                     .select("text", F.col("expected").alias("node"), "area", "members")
-                     .withColumn("blocks", F.ceil(F.col("members") / block))
-                     .withColumn("block", F.pmod(F.xxhash64("node"), "blocks")), "neighbourhoods")
+    found = stored(_maybe_among(texts, wanted).join(wanted, F.col("doc_id").eqNullSafe(F.col("id")))
+                   .select("text", F.col("expected").alias("node"), "area", "members"), "neighbourhoods")
+    crowded = _without_loners(found.where(F.col("members") > block), similarity)
+    sizes = crowded.groupBy("area").agg(F.count("*").alias("left"))
+    members = (found.where(F.col("members") <= block)
+               .union(crowded.join(sizes, "area").select("text", "node", "area", "left"))
+               .withColumn("blocks", F.ceil(F.col("members") / block))
+               .withColumn("block", F.pmod(F.xxhash64("node"), "blocks")))
+    members = stored(members, "blocks")
 
     # A few members that are in every block of a neighbourhood tie its blocks together.
     share = F.pmod(F.xxhash64("node", F.lit(1)), F.col("members")) < COMMON
