@@ -165,8 +165,10 @@ def redact_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES, mask: st
                         F.when(span["start"] >= done["at"], F.concat(done["out"], gap, F.lit(mask))).otherwise(done["out"]).alias("out"))
 
     cleaned = F.aggregate("spans", start, step, lambda x: F.concat(x["out"], F.substring(text, x["at"] + 1, F.length(text))))
-    return (find_secrets(documents, rules).withColumn("text", F.when(F.size("spans") > 0, cleaned).otherwise(text))
-            .select(*documents.columns))
+    others = [c for c in documents.columns if c != "text"]
+    found = find_secrets(documents.select("doc_id", "text", F.struct(*others).alias("row")), rules)
+    masked = F.when(F.size("spans") > 0, cleaned).otherwise(text)
+    return found.select(*[masked.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in documents.columns])
 
 
 def secret_report(found: DataFrame) -> DataFrame:
