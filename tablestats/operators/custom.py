@@ -8,13 +8,15 @@ lifting partitioned: no function sees a whole table or an unbounded group.
 from __future__ import annotations
 
 import functools
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 
 def map_rows(df: DataFrame, fn: Callable, inputs: Sequence[str], name: str,
@@ -32,55 +34,72 @@ def map_rows(df: DataFrame, fn: Callable, inputs: Sequence[str], name: str,
     return df.select(*keep, udf(*[F.col(c) for c in inputs]).alias(name))
 
 
-def _fold(values, fn):
-    vals = [v for v in values if v is not None and not (isinstance(v, float) and np.isnan(v))]
-    return functools.reduce(fn, vals) if vals else None
+def filter_rows(df: DataFrame, predicate: Callable, inputs: Sequence[str]) -> DataFrame:
+    """Keep the rows for which a vectorised predicate (pandas Series in, Boolean Series out) is true."""
+    def call(*series: pd.Series) -> pd.Series:
+        return pd.Series(predicate(*series)).astype("boolean").fillna(False).astype(bool)
+
+    return df.where(F.pandas_udf(call, returnType="boolean")(*[F.col(c) for c in inputs]))
+
+
+#: Keys a task folds in memory before it passes on what it has.
+KEYS_AT_ONCE = 100_000
+
+
+def fold_rows(df: DataFrame, keys: Sequence[str], inputs: Sequence[str], start: Callable, fn: Callable,
+              out: Sequence[T.StructField]) -> DataFrame:
+    """Fold rows per key, or the whole table without keys, with a caller's function.
+
+    `start(*values)` makes a tuple of one row's inputs, or None to skip the row;
+    `fn(a, b)` combines two tuples and must be associative and commutative. `out`
+    names the parts. Values arrive as Python objects, so integers stay exact. Each
+    task folds its own rows first, so a hot key brings a few tuples per task to its
+    final fold. A key without any tuple, or an empty table without keys, gets nulls.
+    """
+    keys = list(keys)
+    schema = T.StructType([df.schema[k] for k in keys] + list(out))
+    types = [to_arrow_type(f.dataType) for f in schema]
+
+    def merged(a, b):
+        return b if a is None else a if b is None else fn(a, b)
+
+    def batch(folded: dict) -> pa.RecordBatch:
+        rows = [(*key, *(value if value is not None else [None] * len(out))) for key, value in folded.items()]
+        return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=schema.names)
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        folded: dict = {}
+        for rows in batches:
+            for row in zip(*(c.to_pylist() for c in rows.columns)):
+                key = row[: len(keys)]
+                folded[key] = merged(folded.get(key), start(*row[len(keys):]))
+            if len(folded) > KEYS_AT_ONCE:
+                yield batch(folded)
+                folded = {}
+        if folded:
+            yield batch(folded)
+
+    def final(table: pa.Table) -> pa.Table:
+        folded: dict = {}
+        for row in zip(*(c.to_pylist() for c in table.columns)):
+            value = row[len(keys):]
+            folded[row[: len(keys)]] = merged(folded.get(row[: len(keys)]), None if all(v is None for v in value) else value)
+        return pa.Table.from_batches([batch(folded)])
+
+    parts = df.select(*keys, *inputs).mapInArrow(partial, schema)
+    if not keys:
+        parts = parts.union(df.sparkSession.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in out]))
+    return parts.groupBy(*keys).applyInArrow(final, schema)
 
 
 def reduce_rows(df: DataFrame, keys: Sequence[str], col: str, fn: Callable, out: str,
                 out_type: T.DataType = T.LongType()) -> DataFrame:
-    """Fold a column per key with an associative, commutative two-argument function.
+    """Fold one column per key with an associative, commutative two-argument function.
 
-    Each task folds its own rows into one value per key (a map-side combine);
-    only those partial values are shuffled and folded again per key, so a hot key
-    brings one value per task to its final fold. Null values are skipped; a key
-    with none gets null.
+    Null and NaN values are skipped; a key with none gets null.
     """
-    keys = list(keys)
-    key_fields = [df.schema[k] for k in keys]
-    schema = T.StructType(key_fields + [T.StructField(out, out_type, True)])
-    names = keys + [out]
-
-    def convert(v):
-        if v is None:
-            return None
-        return int(v) if isinstance(out_type, (T.LongType, T.IntegerType)) else v
-
-    def partial(frames):
-        acc: dict = {}
-        for pdf in frames:
-            if pdf.empty:
-                continue
-            grouped = pdf.astype(object).where(pdf.notna(), None).groupby(keys, dropna=False, sort=False)
-            for key, part in grouped:
-                key = key if isinstance(key, tuple) else (key,)
-                key = tuple(None if (isinstance(k, float) and np.isnan(k)) else k for k in key)
-                folded = _fold(part[col].tolist(), fn)
-                prev = acc.get(key, None)
-                if key not in acc:
-                    acc[key] = folded
-                elif folded is not None:
-                    acc[key] = folded if prev is None else fn(prev, folded)
-        if acc:
-            yield pd.DataFrame([list(k) + [convert(v)] for k, v in acc.items()], columns=names)
-
-    def final(pdf: pd.DataFrame) -> pd.DataFrame:
-        first = pdf.iloc[0]
-        folded = _fold(pdf[out].astype(object).where(pdf[out].notna(), None).tolist(), fn)
-        return pd.DataFrame([[first[k] for k in keys] + [convert(folded)]], columns=names)
-
-    partials = df.select(*keys, col).mapInPandas(partial, schema)
-    return partials.groupBy(*keys).applyInPandas(final, schema)
+    return fold_rows(df, keys, [col], lambda v: None if v is None or v != v else (v,),
+                     lambda a, b: (fn(a[0], b[0]),), [T.StructField(out, out_type, True)])
 
 
 def weighted_median(values: np.ndarray, weights: np.ndarray):

@@ -10,9 +10,12 @@ from pyspark.sql import DataFrame
 
 
 def rebalance(df: DataFrame, n: int | None = None, *cols: str) -> DataFrame:
-    """Spread rows evenly over n partitions (round robin, or by hash of `cols`)."""
+    """Spread rows evenly over n partitions (round robin, or by hash of `cols`).
+
+    Without `n`, Spark chooses the number by the data's size and splits large partitions.
+    """
     if n is None:
-        return df.repartition(*cols) if cols else df.repartition()
+        return df.hint("rebalance", *cols)
     return df.repartition(n, *cols)
 
 

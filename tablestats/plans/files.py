@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablestats.operators import clean
+from tablestats.operators.prepare import rebalance
 from tablestats.plans.tables import ontime, table_path
 from tablestats.schema import FLIGHT_FIELDS, ONTIME_COLUMNS, SENTINEL
 from tablestats.sources.parquet import read_parquet, write_parquet
@@ -86,11 +87,11 @@ def write_parquet_by_year(spark: SparkSession, data_dir: str, out_dir: str | Non
                           mode: str = "errorifexists") -> DataFrame:
     """Store the flights as Parquet with one folder per year, and read them back.
 
-    Each task sorts its rows by year and writes one file per year it holds; no
-    shuffle, so a year holding most of the rows is still written by many tasks.
+    Rows of a year are brought together first, so a small year becomes one file
+    and a large one as many as its size asks for.
     """
     path = out_dir or scratch_path(spark, "by-year")
-    write_parquet(ontime(spark, data_dir), path, partition_by=["Year"], mode=mode)
+    write_parquet(rebalance(ontime(spark, data_dir), None, "Year"), path, partition_by=["Year"], mode=mode)
     return read_back(spark, path).select(*ONTIME_COLUMNS)
 
 

@@ -476,3 +476,90 @@ SELECT Origin, Dest, count(*) AS flights, count(DISTINCT Distance) AS distances,
        min(Distance) AS distance_min, max(Distance) AS distance_max
 FROM ontime WHERE Distance IS NOT NULL GROUP BY Origin, Dest HAVING count(DISTINCT Distance) > 1
 """
+
+
+def _tally(value):
+    return None if value is None else (1, value, value, value)
+
+
+def _merge_tallies(a, b):
+    return a[0] + b[0], a[1] + b[1], min(a[2], b[2]), max(a[3], b[3])
+
+
+def fold_table_udf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, total and extremes of arrival delay, by one fold of the whole table."""
+    parts = [T.StructField(c, T.LongType()) for c in ("n", "total", "smallest", "largest")]
+    folded = custom.fold_rows(ontime(spark, data_dir), [], ["ArrDelay"], _tally, _merge_tallies, parts)
+    return folded.fillna(0, ["n"])
+
+
+FOLD_TABLE_UDF_SQL = ("SELECT count(ArrDelay) AS n, CAST(sum(ArrDelay) AS BIGINT) AS total, "
+                      "min(ArrDelay) AS smallest, max(ArrDelay) AS largest FROM ontime")
+
+
+def _delay_pair(delay):
+    return (0, 0) if delay is None else (delay, 1)
+
+
+def _add_pairs(a, b):
+    return a[0] + b[0], a[1] + b[1]
+
+
+def fold_pairs_by_origin_udf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departure delay total and count per origin, folded together as pairs."""
+    parts = [T.StructField(c, T.LongType()) for c in ("total", "n")]
+    return custom.fold_rows(ontime(spark, data_dir), ["Origin"], ["DepDelay"], _delay_pair, _add_pairs, parts)
+
+
+FOLD_PAIRS_BY_ORIGIN_UDF_SQL = ("SELECT Origin, CAST(coalesce(sum(DepDelay), 0) AS BIGINT) AS total, "
+                                "count(DepDelay) AS n FROM ontime GROUP BY Origin")
+
+
+def _usable(arrival, distance, weekday):
+    return arrival.notna() & distance.notna() & weekday.notna() & (arrival > -30) & (arrival < 720)
+
+
+def filter_rows_udf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flights that a caller's predicate accepts: here those the delay regression can use."""
+    return custom.filter_rows(ontime(spark, data_dir), _usable, ["ArrDelay", "Distance", "DayOfWeek"])
+
+
+FILTER_ROWS_UDF_SQL = f"SELECT * FROM ontime WHERE {SCREENED_SQL}"
+
+
+def delay_by_departure_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights, and mean and median departure delay, per scheduled departure hour."""
+    return ontime(spark, data_dir).groupBy(F.expr("CRSDepTime div 100").cast("int").alias("hour")).agg(
+        F.count("*").alias("flights"), F.avg("DepDelay").alias("dep_mean"), F.median("DepDelay").alias("median_dep"))
+
+
+DELAY_BY_DEPARTURE_HOUR_SQL = ("SELECT CRSDepTime // 100 AS hour, count(*) AS flights, avg(DepDelay) AS dep_mean, "
+                               "median(DepDelay) AS median_dep FROM ontime GROUP BY 1")
+
+
+def carrier_on_time_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights, completed flights and the share arriving less than 15 minutes late, per carrier and year."""
+    completed = (F.col("Cancelled") == 0) & (F.col("Diverted") == 0)
+    return ontime(spark, data_dir).groupBy("UniqueCarrier", "Year").agg(
+        F.count("*").alias("flights"), F.count(F.when(completed, 1)).alias("completed"),
+        F.avg(F.when(completed, (F.col("ArrDelay") < 15).cast("int"))).alias("on_time_share"))
+
+
+CARRIER_ON_TIME_RATE_SQL = (
+    "SELECT UniqueCarrier, Year, count(*) AS flights, count(*) FILTER (Cancelled = 0 AND Diverted = 0) AS completed, "
+    "avg(CAST(ArrDelay < 15 AS INT)) FILTER (Cancelled = 0 AND Diverted = 0) AS on_time_share FROM ontime GROUP BY 1, 2")
+
+
+def tail_number_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights with a missing, junk or usable tail number, per carrier and year."""
+    tail = F.col("TailNum")
+    kind = (F.when(tail.isNull() | (F.trim(tail) == ""), "missing")
+            .when(tail.isin("0", "UNKNOW") | (F.length(tail) > 6), "junk").otherwise("usable"))
+    return ontime(spark, data_dir).withColumn("kind", kind).groupBy("UniqueCarrier", "Year").agg(
+        F.count("*").alias("flights"), *[F.count_if(F.col("kind") == k).alias(k) for k in ("missing", "junk", "usable")])
+
+
+TAIL_NUMBER_QUALITY_SQL = (
+    "SELECT UniqueCarrier, Year, count(*) AS flights, count(*) FILTER (k = 0) AS missing, count(*) FILTER (k = 1) AS junk, "
+    "count(*) FILTER (k = 2) AS usable FROM (SELECT *, CASE WHEN TailNum IS NULL OR trim(TailNum) = '' THEN 0 "
+    "WHEN TailNum IN ('0', 'UNKNOW') OR length(TailNum) > 6 THEN 1 ELSE 2 END AS k FROM ontime) GROUP BY 1, 2")

@@ -156,7 +156,7 @@ def ols_fit_quality(spark: SparkSession, data_dir: str) -> DataFrame:
                      F.sum(resid * resid).alias("rss"),
                      F.sum((F.col("y") - F.lit(ybar)) * (F.col("y") - F.lit(ybar))).alias("tss"))
     return out.select("n", "rss", F.sqrt(F.col("rss") / F.col("n")).alias("rmse"), "tss",
-                      (F.lit(1.0) - F.col("rss") / F.col("tss")).alias("r2"))
+                      (F.lit(1.0) - F.try_divide("rss", "tss")).alias("r2"))
 
 
 OLS_FIT_QUALITY_SQL = "WITH " + _FIT_SQL.format(source="ontime", extra="") + (

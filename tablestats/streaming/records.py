@@ -39,8 +39,8 @@ def row_fingerprint(columns) -> F.Column:
     deduplication state small; JSON keeps field names, so a null can never be
     mistaken for a value.
     """
-    options = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "true"}
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns]), options), 256)
+    options = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC", "ignoreNullFields": "true"}
+    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns]), options), 256))
 
 
 def dedup_stream(spark: SparkSession, source: str, out_dir: str,
