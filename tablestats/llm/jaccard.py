@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tablestats.llm.components import connected_components
 from tablestats.llm.hashing import mix, shingle_sets, slices, words
-from tablestats.llm.tables import stored
+from tablestats.llm.tables import maybe_among, stored
 
 SHINGLE_WORDS = 5
 #: Least similarity of linked documents, as a fraction.
@@ -171,20 +171,6 @@ def _outside_links(similarity: tuple[int, int]):
     return run
 
 
-def _maybe_among(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Leave out most texts whose `doc_id` isn't among `wanted.id`, before they are moved.
-
-    The ids are marked in a bitmap of fixed size (8 MB), so some others may stay.
-    """
-    slot = lambda c: F.pmod(F.xxhash64(c), F.lit(1 << 26)) + 1
-    marks = (wanted.select(slot("id").alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("bucket"))
-             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("marks")))
-    at = F.bitmap_bit_position(slot("doc_id"))
-    byte = F.conv(F.hex(F.substring(F.col("marks"), (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
-    return (texts.join(F.broadcast(marks), F.bitmap_bucket_number(slot("doc_id")) == F.col("bucket"))
-            .where(F.getbit(byte, (at % 8).cast("int")) == 1).select("doc_id", "text"))
-
-
 def _without_loners(members: DataFrame, similarity: tuple[int, int]) -> DataFrame:
     """Leave out texts that have more shingles of their own than a linked text can have.
 
@@ -282,7 +268,7 @@ def similar_groups(documents: DataFrame, similarity: tuple[int, int] = SIMILARIT
     wanted = nodes.join(near, "node").join(areas, "area").select(
         F.col("doc_id").alias("id"), F.col("node").alias("expected"), "area", "members")
 
-    found = stored(_maybe_among(texts, wanted).join(wanted, F.col("doc_id").eqNullSafe(F.col("id")))
+    found = stored(maybe_among(texts, "doc_id", wanted, "id").join(wanted, F.col("doc_id").eqNullSafe(F.col("id")))
                    .select("text", F.col("expected").alias("node"), "area", "members"), "neighbourhoods")
     crowded = _without_loners(found.where(F.col("members") > block), similarity)
     sizes = crowded.groupBy("area").agg(F.count("*").alias("left"))

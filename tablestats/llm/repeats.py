@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablestats.llm.hashing import Words, mix, powers, slices, windows, words
+from tablestats.llm.tables import maybe_among, stored
 
 WINDOW_WORDS = 20
 SEED_WORDS = 8
@@ -82,13 +83,14 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW_WORDS, seed: int =
     place = F.struct("doc", "content", "at")
     kinds = found.groupBy("seed", "around").agg(F.min(place).alias("first"), F.count("*").alias("n"))
     spread = kinds.groupBy("seed").agg(F.count("*").alias("kinds"), F.sum("n").alias("all")).where(F.col("all") > 1).drop("all")
-    repeated = (kinds.join(spread, "seed").where("n > 1 or kinds > 1")
-                .select(F.col("seed").alias("s"), F.col("around").alias("a"), "first", "kinds"))
-    matches = (found.join(repeated, (F.col("seed") == F.col("s")) & (F.col("around") == F.col("a")))
+    repeated = stored(kinds.join(spread, "seed").where("n > 1 or kinds > 1")
+                      .select(F.col("around").alias("a"), "first", "kinds"), "repeated")
+    matches = (maybe_among(found.drop("seed"), "around", repeated, "a").join(repeated, F.col("around") == F.col("a"))
                .withColumn("whole", place != F.col("first")).where("whole or kinds > 1")
                .groupBy("doc", "content").agg(F.collect_set(F.when(F.col("whole"), F.col("at"))).alias("whole"),
                                               F.collect_set(F.when(~F.col("whole"), F.col("at"))).alias("edges"))
                .select(F.col("doc").alias("d"), F.col("content").alias("c"), "whole", "edges"))
+    matches = stored(matches, "matches")
     matched = texts.join(matches, (F.col("doc") == F.col("d")) & (F.col("content") == F.col("c")), "left")
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,8 +107,9 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW_WORDS, seed: int =
                 yield pa.record_batch({"window": grams[a + starts].view(np.int64), "doc": batch.column("doc").take(pa.array(same)),
                                        "content": batch.column("content").take(pa.array(same)), "at": starts.astype(np.int32)})
 
-    runs = (matched.where(F.size("edges") > 0).select("doc", "content", "text", "edges")
-            .mapInArrow(extend, "window long, doc long, content int, at int"))
+    edges = matches.where(F.size("edges") > 0)
+    runs = stored(maybe_among(texts, "doc", edges, "d").join(edges, (F.col("doc") == F.col("d")) & (F.col("content") == F.col("c")))
+                  .select("doc", "content", "text", "edges").mapInArrow(extend, "window long, doc long, content int, at int"), "windows")
     firsts = (runs.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
               .select(F.col("window").alias("w"), "first"))
     later = (runs.join(firsts, F.col("window") == F.col("w")).where(place != F.col("first"))

@@ -26,6 +26,21 @@ def partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def maybe_among(rows: DataFrame, column: str, wanted: DataFrame, key: str) -> DataFrame:
+    """Leave out most rows whose `column` isn't among `wanted.key`, before they are moved.
+
+    The wanted keys are marked in a bitmap of fixed size (8 MB), so some other rows
+    may stay: a join has to follow.
+    """
+    slot = lambda c: F.pmod(F.xxhash64(c), F.lit(1 << 26)) + 1
+    marks = (wanted.select(slot(key).alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("_bucket"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("_marks")))
+    at = F.bitmap_bit_position(slot(column))
+    byte = F.conv(F.hex(F.substring(F.col("_marks"), (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return (rows.join(F.broadcast(marks), F.bitmap_bucket_number(slot(column)) == F.col("_bucket"))
+            .where(F.getbit(byte, (at % 8).cast("int")) == 1).select(*rows.columns))
+
+
 def numbered(df: DataFrame, group: Sequence[str], order: Sequence[str | Column], name: str,
              weight: str | None = None) -> DataFrame:
     """Number the rows of each group from 0 in the given order, without gaps.
