@@ -17,6 +17,7 @@ from tablestats.functions.lines import (
     typed_fields,
 )
 from tablestats.schema import HEADER_MARKER
+from tablestats.sources.text import number_lines
 
 LINE_KEY = ("file_name", "line_no")
 
@@ -66,13 +67,24 @@ def malformed_lines(lines: DataFrame, keep: Sequence[str] = LINE_KEY,
     return c.where(F.col("reason").isNotNull()).select(*keep, value, "reason")
 
 
+def quarantine_lines(raw: DataFrame) -> DataFrame:
+    """Malformed lines of landed files as `file_name, line_no, value, reason`.
+
+    `raw` has the lines with their positions (see `lines_with_position`); only the
+    malformed ones get a number.
+    """
+    bad = malformed_lines(raw, keep=("file_name", "_block", "_row"))
+    return number_lines(raw, bad).select(*LINE_KEY, "value", "reason")
+
+
 def parse_lines(lines: DataFrame, sentinel: int | None = None, keep: Sequence[str] = (),
                 value: str = "value") -> DataFrame:
     """Type the well-formed data lines into the 29 flight columns.
 
     `NA` becomes null, or the sentinel when one is given (text fields get its text).
     """
-    d = data_lines(lines, value)
+    # A generated column is computed once; a projected one would be split again for each field.
+    d = data_lines(lines, value).withColumn("_parts", F.explode(F.array("_parts")))
     return d.select(*keep, *typed_fields("_parts", sentinel))
 
 

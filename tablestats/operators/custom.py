@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -122,19 +123,23 @@ def apply_groups(df: DataFrame, keys: Sequence[str], col: str, fn: Callable, out
     The values reach the function as distinct values with their repeat counts,
     `fn(values, counts)`: the counting is an ordinary aggregate, combined
     map-side, so a hot group costs one row per distinct value rather than one
-    per row. A group with no non-null value gets `fn` of empty arrays.
+    per row. A group's distinct values have to fit in one task, so this suits whole
+    minutes or codes, not continuous measures. A group with no non-null value gets
+    `fn` of empty arrays.
     """
     keys = list(keys)
     hist = df.groupBy(*keys, col).agg(F.count(F.lit(1)).alias("_count"))
     key_fields = [df.schema[k] for k in keys]
     schema = T.StructType(key_fields + [T.StructField(out, out_type, True)])
 
-    def per_group(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        present = pdf[pdf[col].notna()]
-        value = fn(present[col].to_numpy(), present["_count"].to_numpy())
-        return pd.DataFrame([list(key) + [value]], columns=keys + [out])
+    value_type = to_arrow_type(out_type)
 
-    return hist.groupBy(*keys).applyInPandas(per_group, schema)
+    def per_group(table: pa.Table) -> pa.Table:
+        present = table.filter(pc.invert(pc.is_null(table.column(col), nan_is_null=True)))
+        value = fn(present.column(col).to_numpy(), present.column("_count").to_numpy())
+        return table.select(keys).slice(0, 1).append_column(out, pa.array([value], value_type))
+
+    return hist.groupBy(*keys).applyInArrow(per_group, schema)
 
 
 def map_batches(df: DataFrame, fn: Callable, schema: str | T.StructType) -> DataFrame:

@@ -19,12 +19,14 @@ RANK_TOLERANCE = 1e-10
 
 
 def unpack_gram(sums: dict, size: int) -> np.ndarray:
-    """The symmetric matrix from upper-triangle sums named `s_i_j`; without rows they are null and count as 0."""
+    """The symmetric matrix from upper-triangle sums named `s_i_j` of `n` rows; all zeros without rows."""
     g = np.zeros((size, size))
+    if not sums["n"]:
+        return g
     for i in range(size):
         for j in range(i, size):
             v = sums[f"s_{i}_{j}"]
-            v = 0.0 if v is None else float(v)
+            v = 0.0 if v is None else float(v)  # no row has both values
             if not np.isfinite(v):
                 raise ValueError("a predictor or the response holds NaN or infinite values")
             g[i, j] = g[j, i] = v

@@ -12,10 +12,12 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from tablestats.functions.design import DESIGN_TERMS, RESPONSE, design_columns, screen_condition
 from tablestats.operators.normal_equations import (
@@ -165,21 +167,22 @@ def ols_by(design: DataFrame, keys: Sequence[str], terms: Sequence[str] = DESIGN
                                         T.StructField("n", T.LongType()),
                                         T.StructField("estimate", T.DoubleType())])
 
-    def solve(frames):
-        for pdf in frames:
+    types = [to_arrow_type(f.dataType) for f in schema]
+
+    def solve(batches):
+        for batch in batches:
             out = []
-            for row in pdf.to_dict("records"):
+            for row in batch.to_pylist():
                 xtx, xty, n = system_from_sums(row, size)
                 try:
                     beta = list(solve_least_squares(xtx, xty, n))
                 except SingularDesign:
                     beta = [None] * len(terms)
-                for t, b in zip(terms, beta):
-                    out.append({**{k: row[k] for k in keys}, "term": t, "n": n, "estimate": b})
+                out += [(*[row[k] for k in keys], t, n, b) for t, b in zip(terms, beta)]
             if out:
-                yield pd.DataFrame(out, columns=[f.name for f in schema.fields])
+                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out), types)], names=schema.names)
 
-    return wide.mapInPandas(solve, schema)
+    return wide.mapInArrow(solve, schema)
 
 
 def ols_coefficients(design: DataFrame, terms: Sequence[str] = DESIGN_TERMS,

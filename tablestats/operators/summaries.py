@@ -12,6 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablestats.sources.paths import scratch_path
+
 
 def count_rows(df: DataFrame, name: str = "n_rows", **predicates: Column) -> DataFrame:
     """One row: the row count and, per named predicate, the rows where it holds."""
@@ -88,38 +90,38 @@ def lookup(counts: DataFrame, **key) -> DataFrame:
     return counts.where(cond)
 
 
-def reconcile_counts(counts: DataFrame, rows: DataFrame, n_col: str = "n") -> DataFrame:
-    """One row: the sum of the group counts, the row count and whether they agree.
+def _counts_with_total(df: DataFrame, keys: Sequence[str], n_col: str) -> DataFrame:
+    """Rows per key and, from the same scan, in all; `_level` is 0 for the rows of single keys."""
+    return df.rollup(*keys).agg(F.count(F.lit(1)).alias(n_col), F.grouping_id().alias("_level"))
+
+
+def _totals(counts: DataFrame, n_col: str) -> DataFrame:
+    per_key = F.col("_level") == 0
+    return counts.agg(F.coalesce(F.sum(F.when(per_key, F.col(n_col))), F.lit(0)).cast("long").alias("group_total"),
+                      F.coalesce(F.max(F.when(~per_key, F.col(n_col))), F.lit(0)).alias("n_rows"))
 
-    Both numbers are scalar subqueries, each computed by its own partial and
-    final aggregate.
+
+def reconcile_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row: the sum of the counts per key, the row count and whether they agree.
+
+    Both come from one scan, each by an aggregate of its own.
     """
-    group_total = counts.agg(F.sum(n_col).cast("long")).scalar()
-    n_rows = rows.agg(F.count(F.lit(1))).scalar()
-    one = rows.sparkSession.range(1)
-    return one.select(F.coalesce(group_total, F.lit(0)).alias("group_total"),
-                      n_rows.alias("n_rows"),
-                      (F.coalesce(group_total, F.lit(0)) == n_rows).alias("ok"))
+    return _totals(_counts_with_total(df, keys, "_n"), "_n").withColumn("ok", F.col("group_total") == F.col("n_rows"))
 
 
 def checked_counts(df: DataFrame, keys: Sequence[str], n_col: str = "n") -> DataFrame:
-    """Rows per key, failing the job when the counts do not add up to the row count.
+    """Rows per key; an error when the counts do not add up to the row count.
 
-    One rollup gives the per-key counts and, from the same scan, a grand total
-    aggregated on its own; the check compares the two through a scalar subquery
-    that reuses the rollup's shuffle instead of reading the input again.
+    The counts are written to the session's shared folder first, so that checking
+    and using them reads one row per key instead of the input again.
     """
-    grouped = df.rollup(*keys).agg(F.count(F.lit(1)).alias(n_col),
-                                   F.grouping_id().alias("_level"))
-    per_key = F.col("_level") == 0
-    check = grouped.agg(
-        F.coalesce(F.sum(F.when(per_key, F.col(n_col))), F.lit(0)).cast("long")
-        == F.coalesce(F.max(F.when(~per_key, F.col(n_col))), F.lit(0))).scalar()
-    ok = F.assert_true(check, F.lit("group counts do not add up to the row count"))
-    # The filter reads the count itself, so it stays above the rollup and the
-    # rollup's shuffle is the same one the check reads.
-    key_count = F.when(per_key, F.col(n_col))
-    return grouped.where(key_count.isNotNull() & ok.isNull()).select(*keys, n_col)
+    path = scratch_path(df.sparkSession, "counts")
+    _counts_with_total(df, keys, n_col).write.parquet(path)
+    counts = df.sparkSession.read.parquet(path)
+    totals = _totals(counts, n_col).first()
+    if totals.group_total != totals.n_rows:
+        raise ValueError(f"the counts add up to {totals.group_total}, but there are {totals.n_rows} rows")
+    return counts.where("_level = 0").select(*keys, n_col)
 
 
 def preview(df: DataFrame, n: int = 5, order_by: Sequence[Column] | None = None) -> DataFrame:

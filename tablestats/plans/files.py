@@ -18,7 +18,7 @@ from tablestats.plans.tables import ontime, table_path
 from tablestats.schema import FLIGHT_FIELDS, ONTIME_COLUMNS, SENTINEL
 from tablestats.sources.parquet import read_parquet, write_parquet
 from tablestats.sources.paths import scratch_path
-from tablestats.sources.text import format_typed_lines, read_landed_lines, write_lines
+from tablestats.sources.text import format_typed_lines, lines_with_position, read_lines, write_lines
 
 SFO = "SFO"
 
@@ -31,25 +31,20 @@ class IngestResult:
     quarantine: str
 
 
-def ingest_lines(lines: DataFrame, table: str, quarantine: str, mode: str = "errorifexists",
-                 sentinel: int | None = None) -> IngestResult:
-    """Type the well-formed data lines into Parquet; quarantine the malformed ones.
-
-    Header lines give no row. Malformed lines go to `quarantine` with
-    `file_name, line_no, value, reason`. With `sentinel`, a missing field is
-    written as the sentinel instead of null.
-    """
-    typed = clean.parse_lines(lines, sentinel=sentinel)
-    write_parquet(typed, table, mode=mode)
-    write_parquet(clean.malformed_lines(lines), quarantine, mode=mode)
-    return IngestResult(table, quarantine)
-
-
 def ingest_landed_files(spark: SparkSession, landing: str, out_dir: str,
                         mode: str = "errorifexists", sentinel: int | None = None) -> IngestResult:
-    """Load every landed text file under `landing` into `<out_dir>/flights` and `/quarantine`."""
-    lines = read_landed_lines(spark, landing)
-    return ingest_lines(lines, f"{out_dir}/flights", f"{out_dir}/quarantine", mode, sentinel)
+    """Load every landed text file under `landing` into `<out_dir>/flights` and `/quarantine`.
+
+    Well-formed data lines are typed into `flights`, in one pass over the text.
+    Header lines give no row. Malformed lines go to `quarantine` with `file_name,
+    line_no, value, reason`. With `sentinel`, a missing field is written as the
+    sentinel instead of null.
+    """
+    result = IngestResult(f"{out_dir}/flights", f"{out_dir}/quarantine")
+    lines = read_lines(spark, landing)
+    write_parquet(clean.parse_lines(lines, sentinel=sentinel), result.table, mode=mode)
+    write_parquet(clean.quarantine_lines(lines_with_position(lines, landing)), result.quarantine, mode=mode)
+    return result
 
 
 def read_back(spark: SparkSession, path: str) -> DataFrame:

@@ -341,6 +341,45 @@ SELECT d.* FROM d JOIN m
 """
 
 
+def correction_delay_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the delays of corrected flights changed from the first to the latest delivery.
+
+    A flight counts as corrected when a file under `corrections/` brought it after
+    its first delivery. Where rows of one delivery differ, the smallest delay counts.
+    Rows of a delivery are combined before they are moved.
+    """
+    deliveries = (ontime(spark, data_dir).where(F.col("loaded_at").isNotNull()).groupBy(*FLIGHT_KEY, "loaded_at")
+                  .agg(F.min("ArrDelay").alias("arr"), F.min("DepDelay").alias("dep"),
+                       F.max(F.when(F.col("source_file").startswith("corrections/"), F.col("loaded_at"))).alias("corrected")))
+    delays = F.struct("arr", "dep")
+    changed = (deliveries.groupBy(*FLIGHT_KEY)
+               .agg(F.min_by(delays, "loaded_at").alias("first"), F.max_by(delays, "loaded_at").alias("latest"),
+                    F.min("loaded_at").alias("first_at"), F.max("corrected").alias("corrected"))
+               .where(F.col("corrected") > F.col("first_at")))
+    out = []
+    for kind in ("arr", "dep"):
+        first, latest = F.col(f"first.{kind}"), F.col(f"latest.{kind}")
+        out += [first.alias(f"first_{kind}"), latest.alias(f"latest_{kind}"),
+                (latest.cast("long") - first).alias(f"{kind}_change")]
+    return changed.select(*FLIGHT_KEY, *out)
+
+
+CORRECTION_DELAY_CHANGES_SQL = """
+WITH d AS (SELECT *, min(loaded_at) OVER flight AS first_at, max(loaded_at) OVER flight AS latest_at FROM ontime
+           WINDOW flight AS (PARTITION BY Year, Month, DayOfMonth, UniqueCarrier, FlightNum, Origin, Dest, CRSDepTime)),
+c AS (SELECT Year, Month, DayOfMonth, UniqueCarrier, FlightNum, Origin, Dest, CRSDepTime,
+             min(ArrDelay) FILTER (WHERE loaded_at = first_at) AS first_arr,
+             min(ArrDelay) FILTER (WHERE loaded_at = latest_at) AS latest_arr,
+             min(DepDelay) FILTER (WHERE loaded_at = first_at) AS first_dep,
+             min(DepDelay) FILTER (WHERE loaded_at = latest_at) AS latest_dep
+      FROM d GROUP BY Year, Month, DayOfMonth, UniqueCarrier, FlightNum, Origin, Dest, CRSDepTime
+      HAVING bool_or(starts_with(source_file, 'corrections/') AND loaded_at > first_at))
+SELECT Year, Month, DayOfMonth, UniqueCarrier, FlightNum, Origin, Dest, CRSDepTime,
+       first_arr, latest_arr, CAST(latest_arr AS BIGINT) - first_arr AS arr_change,
+       first_dep, latest_dep, CAST(latest_dep AS BIGINT) - first_dep AS dep_change FROM c
+"""
+
+
 def unknown_code_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airport and carrier codes missing from the lookups, with the flights using each."""
     ap = airports(spark, data_dir).select("iata")
@@ -454,7 +493,7 @@ def batch_totals_udf(spark: SparkSession, data_dir: str) -> DataFrame:
 BATCH_TOTALS_UDF_SQL = "SELECT count(*) AS n, CAST(sum(ArrDelay) AS BIGINT) AS total FROM ontime"
 
 
-def route_distance_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def distance_conflicts(flights: DataFrame) -> DataFrame:
     """Airport pairs whose recorded distance takes more than one value.
 
     Distance is fixed per origin-destination pair, so more than one value marks
@@ -462,7 +501,7 @@ def route_distance_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     values and their range. The distinct count groups by (pair, distance)
     first, so a busy pair costs one row per distinct value.
     """
-    df = ontime(spark, data_dir).where(F.col("Distance").isNotNull())
+    df = flights.where(F.col("Distance").isNotNull())
     out = df.groupBy("Origin", "Dest").agg(
         F.count(F.lit(1)).alias("flights"),
         F.count_distinct("Distance").alias("distances"),
@@ -471,6 +510,11 @@ def route_distance_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.where(F.col("distances") > 1)
 
 
+def route_distance_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airport pairs of the flight table whose recorded distances disagree."""
+    return distance_conflicts(ontime(spark, data_dir))
+
+
 ROUTE_DISTANCE_CONFLICTS_SQL = """
 SELECT Origin, Dest, count(*) AS flights, count(DISTINCT Distance) AS distances,
        min(Distance) AS distance_min, max(Distance) AS distance_max

@@ -131,8 +131,8 @@ ORIGIN_FLIGHT_COUNTS_SQL = PARSED_LINES_SQL + "SELECT Origin, count(*) AS n FROM
 
 def origin_count_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: the per-origin counts summed, the data line count, and whether they agree."""
-    data = _data_lines(spark, data_dir)
-    return summaries.reconcile_counts(_origin_counts(data), data, "n")
+    data = _data_lines(spark, data_dir).select(_origin_text().alias("Origin"))
+    return summaries.reconcile_counts(data, ["Origin"])
 
 
 ORIGIN_COUNT_RECONCILE_SQL = PARSED_LINES_SQL + (

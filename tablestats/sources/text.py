@@ -32,7 +32,8 @@ def lines_with_position(reader_df: DataFrame, root: str, with_row: bool = True)
     """Lines with their file (relative to `root`), split offset, landing time and,
     with `with_row`, a row id that grows by one per line within a split."""
     root_pattern = re.escape(_root_path(root)) + "/(.*)$"
-    path = F.col("_metadata.file_path")
+    # Spark reports the path percent-encoded; a plus sign stands for itself there.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     rel = F.regexp_extract(path, root_pattern, 1)
     cols = [
         F.when(rel == F.lit(""), path).otherwise(rel).alias("file_name"),
@@ -44,9 +45,12 @@ def lines_with_position(reader_df: DataFrame, root: str, with_row: bool = True)
     return reader_df.select(*cols, F.col("value"))
 
 
-def number_lines(raw: DataFrame) -> DataFrame:
+def number_lines(raw: DataFrame, some: DataFrame | None = None) -> DataFrame:
     """Give each line its 1-based number within its file.
 
+    With `some`, rows taken from `raw` with the same position columns, only those
+    are numbered and joined; the others are just counted.
+
     `raw` holds `file_name`, `_block` (byte offset of the split the line was read
     from), `_row` (a row id that grows by one per line within a split) and the
     line. A split is read whole by one task, so a line's place in its split is
@@ -61,8 +65,9 @@ def number_lines(raw: DataFrame) -> DataFrame:
     offsets = blocks.select(
         "file_name", "_block", "_first",
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    numbered = raw.join(offsets, ["file_name", "_block"])
-    rest = [c for c in raw.columns if c not in ("file_name", "_block", "_row", "value")]
+    some = raw if some is None else some
+    numbered = some.join(offsets, ["file_name", "_block"])
+    rest = [c for c in some.columns if c not in ("file_name", "_block", "_row", "value")]
     return numbered.select(
         "file_name",
         (F.col("_before") + F.col("_row") - F.col("_first") + F.lit(1)).alias("line_no"),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tablestats.sources.text import lines_with_position, number_lines
+from tablestats.sources.text import lines_with_position
 
 BATCH_COLUMN = "batch"
 # Files are never skipped for being old: a year's late file may land years later.
@@ -44,11 +44,6 @@ def landed_line_stream(spark: SparkSession, landing: str,
     return lines_with_position(reader.load(landing), landing, with_row=False)
 
 
-def number_batch_lines(batch: DataFrame) -> DataFrame:
-    """Give the lines of one micro-batch their 1-based line numbers within their file."""
-    return number_lines(batch.withColumn("_row", F.monotonically_increasing_id()))
-
-
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's rows under its batch id, replacing an earlier attempt."""
     df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH_COLUMN}={batch_id}")

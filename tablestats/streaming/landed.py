@@ -16,7 +16,6 @@ from tablestats.streaming.common import (
     StreamFolders,
     landed_line_stream,
     latest_per_key,
-    number_batch_lines,
     read_batches,
     run_available,
     write_batch,
@@ -36,8 +35,8 @@ def ingest_stream(spark: SparkSession, landing: str, out_dir: str,
                   files_per_trigger: int | None = None) -> None:
     """Load newly landed files into `<out_dir>/output/flights` and `/quarantine`.
 
-    Each micro-batch numbers its lines, types the well-formed data lines and
-    quarantines the malformed ones (with file name and line number), writing
+    Each micro-batch types the well-formed data lines and quarantines the
+    malformed ones (with file name and line number), writing
     both under its batch id. Progress is in `<out_dir>/checkpoint`, so a rerun
     loads only files it has not committed, and a replayed batch overwrites
     its own output: no file is lost or loaded twice.
@@ -45,10 +44,10 @@ def ingest_stream(spark: SparkSession, landing: str, out_dir: str,
     folders = StreamFolders.under(out_dir)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        lines = number_batch_lines(batch).persist()
+        lines = batch.withColumn("_row", F.monotonically_increasing_id()).persist()
         try:
             write_batch(clean.parse_lines(lines), f"{folders.output}/flights", batch_id)
-            write_batch(clean.malformed_lines(lines), f"{folders.output}/quarantine", batch_id)
+            write_batch(clean.quarantine_lines(lines), f"{folders.output}/quarantine", batch_id)
         finally:
             lines.unpersist()
 

@@ -8,10 +8,13 @@ import tempfile
 import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablestats.functions.keys import route_key
 from tablestats.operators import clean, custom, regression, summaries
 from tablestats.operators.normal_equations import SingularDesign
+from tablestats.plans import files
+from tablestats.plans.flights import distance_conflicts
 from tablestats.plans.model import screened_design
 from tablestats.schema import FLIGHT_FIELDS, flight_schema, lines_schema
 from tablestats.sources.parquet import write_parquet
@@ -281,3 +284,42 @@ def test_line_numbers_across_file_splits(spark):
     assert all(v.split(",")[0] == str(n) for n, v in big)
     small = sorted((r.line_no, r.value) for r in rows if r.file_name == "small.csv")
     assert small == [(1, "a"), (2, ""), (3, "b\r")]
+
+
+def test_distance_conflicts_name_pairs_with_several_distances(spark):
+    rows = [("SFO", "PHL", 2521), ("SFO", "PHL", 2521), ("SFO", "PHL", 2520), ("PHL", "SFO", 2521), ("SFO", "LAX", 337), ("SFO", "LAX", None)]
+    flights = _flights(spark, [dict(Origin=o, Dest=d, Distance=n) for o, d, n in rows])
+    assert [tuple(r) for r in distance_conflicts(flights).collect()] == [("SFO", "PHL", 3, 2, 2520, 2521)]
+
+
+def test_large_integers_stay_exact_next_to_nulls(spark):
+    big = 2 ** 53 + 1
+    df = spark.createDataFrame([(big, big), (big - 1, 5), (None, None), (None, 7)], "k long, v long").coalesce(1)
+    out = custom.apply_groups(df, ["k"], "v", lambda v, n: int(v.max()), "top", T.LongType())
+    assert {tuple(r) for r in out.collect()} == {(big, big), (big - 1, 5), (None, 7)}
+    design = df.select("k", F.lit(1.0).alias("x0"), F.lit(2.0).alias("y")).coalesce(1)
+    fits = regression.ols_by(design, ["k"], ["x0"], "y").collect()
+    assert {(r.k, r.n, r.estimate) for r in fits} == {(big, 1, 2.0), (big - 1, 1, 2.0), (None, 2, 2.0)}
+
+
+def test_load_quarantines_lines_under_their_files_own_names(spark):
+    root = tempfile.mkdtemp(prefix="landing zone-")
+    names = ["a b.csv", "c+d.csv", "e%20f.csv"]
+    for i, name in enumerate(names):
+        with open(os.path.join(root, name), "w") as f:
+            f.write("\n".join([",".join(FLIGHT_FIELDS), *[_line()] * i, "1,2,3", _line(), ""]))
+    out = tempfile.mkdtemp(prefix="loaded-")
+    result = files.ingest_landed_files(spark, root, out)
+    assert spark.read.parquet(result.table).count() == 6
+    bad = spark.read.parquet(result.quarantine)
+    assert bad.columns == ["file_name", "line_no", "value", "reason"]
+    assert {tuple(r) for r in bad.collect()} == {(name, i + 2, "1,2,3", "field_count") for i, name in enumerate(names)}
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        files.ingest_landed_files(spark, root, out)
+
+
+def test_counts_are_checked_against_the_row_count(spark):
+    df = spark.createDataFrame([("a",), ("a",), (None,)], "k string")
+    assert {tuple(r) for r in summaries.checked_counts(df, ["k"]).collect()} == {("a", 2), (None, 1)}
+    assert [tuple(r) for r in summaries.reconcile_counts(df, ["k"]).collect()] == [(3, 3, True)]
+    assert [tuple(r) for r in summaries.reconcile_counts(df.limit(0), ["k"]).collect()] == [(0, 0, True)]

@@ -37,6 +37,13 @@ CASES = [
     (flights.group_median_udf, flights.GROUP_MEDIAN_UDF_SQL),
     (flights.batch_totals_udf, flights.BATCH_TOTALS_UDF_SQL),
     (flights.route_distance_conflicts, flights.ROUTE_DISTANCE_CONFLICTS_SQL),
+    (flights.fold_table_udf, flights.FOLD_TABLE_UDF_SQL),
+    (flights.fold_pairs_by_origin_udf, flights.FOLD_PAIRS_BY_ORIGIN_UDF_SQL),
+    (flights.filter_rows_udf, flights.FILTER_ROWS_UDF_SQL),
+    (flights.delay_by_departure_hour, flights.DELAY_BY_DEPARTURE_HOUR_SQL),
+    (flights.carrier_on_time_rate, flights.CARRIER_ON_TIME_RATE_SQL),
+    (flights.tail_number_quality, flights.TAIL_NUMBER_QUALITY_SQL),
+    (flights.correction_delay_changes, flights.CORRECTION_DELAY_CHANGES_SQL),
 ]
 
 
