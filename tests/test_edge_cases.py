@@ -323,3 +323,12 @@ def test_counts_are_checked_against_the_row_count(spark):
     assert {tuple(r) for r in summaries.checked_counts(df, ["k"]).collect()} == {("a", 2), (None, 1)}
     assert [tuple(r) for r in summaries.reconcile_counts(df, ["k"]).collect()] == [(3, 3, True)]
     assert [tuple(r) for r in summaries.reconcile_counts(df.limit(0), ["k"]).collect()] == [(0, 0, True)]
+
+
+@pytest.mark.parametrize("column", ["x1", "y"])
+def test_fits_refuse_nan(spark, column):
+    design = screened_design(_exact_rows(spark))
+    spoilt = design.withColumn(column, F.when(F.col("x7") == 1, F.lit(float("nan"))).otherwise(F.col(column)))
+    for fit in (regression.ols, regression.coordinate_descent):
+        with pytest.raises(Exception, match="NaN"):
+            fit(spoilt).collect()
