@@ -1,18 +1,15 @@
-"""Find benchmark items inside documents by SimHash of windows as long as the items.
-
-Each item belongs to a window size a little shorter than itself, and every window
-of that size inside it has a fingerprint of 64 bits. Documents are fingerprinted
-at the same sizes, in steps short enough that one window always falls inside a
-copied item. The 64 bits are cut into four blocks. Fingerprints that differ in at
-most seven bits differ in at most one bit of some block, so looking up each block
-in a table of all values one bit away finds every one of them. Candidates are
-then aligned and compared by their weighted shingles.
+"""Find benchmark items inside documents by the shingles that both have.
+
+A passage as similar as asked shares three quarters of an item's shingles by
+weight. So it holds at least one of any selection of them that weighs more than
+the last quarter, and only such a selection is looked up in the documents: for
+each item the shingles that the fewest other items have. Where one is found, all
+passages around it are compared with the item, so none is missed.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,90 +17,41 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablestats.llm.hashing import slices, windows, words
+from tablestats.llm.hashing import Words, slices, windows, words
 
 SIMILARITY = 0.75
-RADIUS = 7
 SHINGLE_WORDS = 5
-SIZES = (1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 19, 24, 30, 38, 48, 60)
 #: Items held in memory at once; a larger benchmark takes more passes over the documents.
 ITEMS_AT_ONCE = 20_000
-_EACH = np.uint64(0x0101010101010101)
-_TOP = np.uint64(0x8080808080808080)
-
-
-def window_size(length: int) -> int:
-    """Words per window for an item: itself if short, else at least a sixth less."""
-    return max(s for s in SIZES if s <= (length if length < 8 else length / 1.2))
+#: Leading bits of a shingle's hash that tell most other shingles from those looked up.
+MARK_BITS = 22
 
 
-def step_size(size: int) -> int:
-    return max(1, size // 6)
+def shingles(w: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every run of `size` words, and the bytes of its words as weight; runs may cross texts."""
+    total = np.concatenate([[0], np.cumsum(w.ends - w.starts)])
+    return windows(w.hashes, size), total[size:] - total[:-size]
 
 
-class Votes:
-    """Running sums of all words' votes, from which any window's fingerprint follows.
+def similarities(found: np.ndarray, weights: np.ndarray, item: np.ndarray, item_weight: int, length: int) -> np.ndarray:
+    """Weighted similarity of an item with every run of `length` shingles among those found.
 
-    Bytes of a long count the votes for eight bits at once; a word has 1 to 4
-    votes by its length, so windows of up to 60 words fit.
+    The first run holds only the first shingle found, the last one only the last.
+    A shingle that repeats within a run counts once.
     """
+    n = len(found)
+    order = np.argsort(found, kind="stable")
+    again = np.flatnonzero(found[order[1:]] == found[order[:-1]])
+    before = np.full(n, -length)
+    before[order[again + 1]] = order[again]
+    at = np.arange(n)
+    first, after = np.maximum(before + length, at), at + length
 
-    def __init__(self, hashes: np.ndarray, lengths: np.ndarray):
-        weight = np.clip((lengths + 1) // 3, 1, 4).astype(np.uint64)
-        total = lambda x: np.concatenate([[np.uint64(0)], np.cumsum(x, dtype=np.uint64)])
-        self.weight = total(weight)
-        self.bits = [total(((hashes >> np.uint64(k)) & _EACH) * weight) for k in range(8)]
-
-    def fingerprints(self, starts: np.ndarray, size: int) -> np.ndarray:
-        half = (self.weight[starts + size] - self.weight[starts]) >> np.uint64(1)
-        level = (np.uint64(127) - half) * _EACH
-        out = np.zeros(len(starts), np.uint64)
-        for k, sums in enumerate(self.bits):
-            out |= (((sums[starts + size] - sums[starts] + level) & _TOP) >> np.uint64(7)) << np.uint64(k)
-        return out
-
-
-class Index:
-    """Fingerprints of all items' windows of one size, listed by block value."""
-
-    def __init__(self, prints: np.ndarray, items: np.ndarray, offsets: np.ndarray):
-        self.prints, self.items, self.offsets = prints, items, offsets
-        near = np.concatenate([[0], 1 << np.arange(16)]).astype(np.int64)
-        self.lists = []
-        for block in range(4):
-            value = ((prints >> np.uint64(16 * block)) & np.uint64(0xFFFF)).astype(np.int64)
-            keys = (value[:, None] ^ near[None, :]).ravel()
-            order = np.argsort(keys, kind="stable")
-            self.lists.append((np.searchsorted(keys[order], np.arange(65537)), order // len(near)))
-
-    def within(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a given fingerprint and an indexed one that differ in at most RADIUS bits."""
-        left, right = [], []
-        for block, (begin, entries) in enumerate(self.lists):
-            value = ((prints >> np.uint64(16 * block)) & np.uint64(0xFFFF)).astype(np.int64)
-            count = begin[value + 1] - begin[value]
-            asked = np.flatnonzero(count)
-            count = count[asked]
-            who = np.repeat(asked, count)
-            inside = np.arange(len(who)) - np.repeat(np.cumsum(count) - count, count)
-            entry = entries[begin[value[who]] + inside]
-            near = np.bitwise_count(prints[who] ^ self.prints[entry]) <= RADIUS
-            left.append(who[near])
-            right.append(entry[near])
-        return np.concatenate(left), np.concatenate(right)
-
-
-def shingle_weights(hashes: np.ndarray, lengths: np.ndarray) -> dict[int, int]:
-    """Distinct shingles with the bytes of their words as weight."""
-    size = min(SHINGLE_WORDS, len(hashes))
-    sums = np.convolve(lengths, np.ones(size, np.int64), "valid") if size else lengths
-    return dict(zip(windows(hashes, size).tolist() if size else [], sums.tolist()))
-
-
-def weighted_similarity(a: dict[int, int], b: dict[int, int]) -> float:
-    both = sum(w for s, w in a.items() if s in b)
-    union = sum(a.values()) + sum(b.values()) - both
-    return both / union if union else 0.0
+    def held(weight: np.ndarray) -> np.ndarray:
+        return np.cumsum(np.bincount(first, weight, n + length) - np.bincount(after, weight, n + length))[:-1]
+
+    both = held(np.where(np.isin(found, item), weights, 0))
+    return both / (item_weight + held(weights) - both)
 
 
 class Benchmark:
@@ -111,47 +59,68 @@ class Benchmark:
 
     def __init__(self, ids: list, texts: list[str | None]):
         w = words(pa.array(texts, pa.string()), fold_case=True)
-        lengths = w.ends - w.starts
-        votes = Votes(w.hashes, lengths)
-        self.ids, self.sizes, self.shingles = ids, w.counts(), []
-        groups = defaultdict(list)
-        for i, (a, b) in enumerate(zip(w.first[:-1], w.first[1:])):
-            self.shingles.append(shingle_weights(w.hashes[a:b], lengths[a:b]))
-            if b > a:
-                size = window_size(b - a)
-                at = np.arange(b - a - size + 1)
-                groups[size].append((votes.fingerprints(a + at, size), np.full(len(at), i), at))
-        self.indexes = {size: Index(*map(np.concatenate, zip(*rows))) for size, rows in groups.items()}
+        self.ids, self.lengths = ids, w.counts()
+        self.sets: list[np.ndarray] = [np.zeros(0, np.uint64)] * len(ids)
+        self.weights = np.zeros(len(ids), np.int64)
+        self.lookup = {}
+        sizes = np.minimum(self.lengths, SHINGLE_WORDS)
+        for size in sorted({*sizes.tolist()} - {0}):
+            grams, weights = shingles(w, size)
+            members, own = np.flatnonzero(sizes == size), []
+            for i in members:
+                a, b = w.first[i], w.first[i + 1] - size + 1
+                self.sets[i], at = np.unique(grams[a:b], return_index=True)
+                own.append(weights[a:b][at])
+                self.weights[i] = own[-1].sum()
+            every, holders = np.unique(np.concatenate([self.sets[i] for i in members]), return_counts=True)
+            keys, items = [], []
+            for i, weight in zip(members, own):
+                rare = np.argsort(holders[np.searchsorted(every, self.sets[i])], kind="stable")
+                enough = np.searchsorted(np.cumsum(weight[rare]), (1 - SIMILARITY) * self.weights[i], side="right") + 1
+                keys.append(self.sets[i][rare[:enough]])
+                items.append(np.full(len(keys[-1]), i))
+            keys, items = np.concatenate(keys), np.concatenate(items)
+            order = np.argsort(keys, kind="stable")
+            marks = np.zeros(1 << MARK_BITS, bool)
+            marks[keys >> np.uint64(64 - MARK_BITS)] = True
+            self.lookup[size] = marks, keys[order], items[order]
 
     def search(self, texts: pa.Array) -> list[tuple[int, int, int, float]]:
         """Items in texts: number of the text, number of the item, first word, similarity."""
         w = words(texts, fold_case=True)
-        lengths = w.ends - w.starts
-        votes = Votes(w.hashes, lengths)
-        tried, best = set(), {}
-        for size, index in self.indexes.items():
-            step = step_size(size)
-            starts = np.arange(0, max(0, len(w.hashes) - size + 1), step)
-            text = np.searchsorted(w.first, starts, side="right") - 1
-            # A window across two texts moves back to the end of the first.
-            starts = np.minimum(starts, w.first[text + 1] - size)
-            starts = starts[starts >= w.first[text]]
-            ends = w.first[1:] - size
-            starts = np.concatenate([starts, ends[ends >= w.first[:-1]]])
-            for who, entry in zip(*index.within(votes.fingerprints(starts, size))):
-                item, at = index.items[entry], starts[who]
-                row = int(np.searchsorted(w.first, at, side="right") - 1)
-                first = int(at - index.offsets[entry])
-                for shift in (0, -1, 1, -2, 2):
-                    a = max(first + shift, w.first[row])
-                    b = min(first + shift + self.sizes[item], w.first[row + 1])
-                    if (item, a, b) in tried:
-                        continue
-                    tried.add((item, a, b))
-                    likeness = weighted_similarity(shingle_weights(w.hashes[a:b], lengths[a:b]), self.shingles[item])
-                    if likeness >= SIMILARITY and likeness > best.get((row, item), (0, 0))[1]:
-                        best[row, item] = (int(a - w.first[row]), likeness)
-        return [(row, int(item), at, likeness) for (row, item), (at, likeness) in sorted(best.items())]
+        out = []
+        for size, (marks, keys, items) in self.lookup.items():
+            if len(w.hashes) < size:
+                continue
+            grams, weights = shingles(w, size)
+            at = np.flatnonzero(marks[grams >> np.uint64(64 - MARK_BITS)])
+            row = np.searchsorted(w.first, at, side="right") - 1
+            inside = at + size <= w.first[row + 1]
+            at, row = at[inside], row[inside]
+            begin = np.searchsorted(keys, grams[at])
+            count = np.searchsorted(keys, grams[at], side="right") - begin
+            entry = np.repeat(begin - np.cumsum(count) + count, count) + np.arange(count.sum())
+            at, row, item = np.repeat(at, count), np.repeat(row, count), items[entry]
+            order = np.lexsort((at, item, row))
+            at, row, item = at[order], row[order], item[order]
+            # Places of one item in one text that are too far apart for a common passage are looked at separately.
+            reach = self.lengths[item] - size + 1
+            new = (np.diff(row, prepend=-1) != 0) | (np.diff(item, prepend=-1) != 0) | (np.diff(at, prepend=0) >= 2 * reach)
+            cuts = np.flatnonzero(new)
+            best: dict[tuple[int, int], tuple[int, float]] = {}
+            for a, b in zip(cuts, [*cuts[1:], len(at)]):
+                text, i, length = int(row[a]), int(item[a]), int(reach[a])
+                low = max(at[a] - length + 1, w.first[text])
+                high = min(at[b - 1] + length, w.first[text + 1] - size + 1)
+                likeness = similarities(grams[low:high], weights[low:high], self.sets[i], self.weights[i], length)
+                # Runs that begin before `low` or end after `high` are whole passages only at the text's ends.
+                skip = 0 if low == w.first[text] else length - 1
+                likeness = likeness[skip: at[b - 1] - low + length]
+                top = int(likeness.argmax())
+                if likeness[top] >= SIMILARITY and likeness[top] > best.get((text, i), (0, 0.0))[1]:
+                    best[text, i] = max(0, int(low - w.first[text]) + skip + top - length + 1), float(likeness[top])
+            out += [(text, i, first, likeness) for (text, i), (first, likeness) in best.items()]
+        return sorted(out)
 
 
 def _passes(benchmark: DataFrame) -> Iterator[Benchmark]:
