@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablestats.llm.components import connected_components
@@ -123,25 +123,15 @@ def linked(sets: list[np.ndarray], others: list[np.ndarray], similarity: tuple[i
     return similarity[1] * both >= similarity[0] * union
 
 
-def _members(table: pa.Table, prefix: str = "") -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
-    """Number, shingles and row of each distinct set in a table of texts.
-
-    A text that shares its `doc_id` with another one may have come along; it is left out.
-    """
-    expected = table.column(f"{prefix}node").to_numpy()
-    sets = list(shingle_sets(words(table.column(f"{prefix}text").combine_chunks(), fold_case=True), SHINGLE_WORDS))
-    rows = {}
-    for i, (s, node) in enumerate(zip(sets, expected)):
-        if len(s) and set_number(s) == node:
-            rows.setdefault(node, i)
-    at = np.array(sorted(rows.values()), np.int64)
-    return expected[at], [sets[i] for i in at], at
+def _members(table: pa.Table, prefix: str = "") -> tuple[np.ndarray, list[np.ndarray]]:
+    """Number and shingles of each set in a table of texts."""
+    return table.column(f"{prefix}node").to_numpy(), list(shingle_sets(words(table.column(f"{prefix}text").combine_chunks(), fold_case=True), SHINGLE_WORDS))
 
 
 def _block_links(similarity: tuple[int, int]):
-    """Links inside a block: every node with the smallest node it is connected to there."""
+    """Links inside a block: every node with one node for all that are connected there."""
     def run(table: pa.Table) -> pa.Table:
-        nodes, sets, _ = _members(table)
+        nodes, sets = _members(table)
         near = linked(sets, sets, similarity)
         label = np.arange(len(nodes))
         while True:
@@ -159,10 +149,10 @@ def _outside_links(similarity: tuple[int, int]):
     def run(block: pa.Table, outside: pa.Table) -> pa.Table:
         found: list[tuple[int, int]] = []
         if block.num_rows and outside.num_rows:
-            _, sets, at = _members(block)
-            part = block.column("component").to_numpy()[at]
-            queries, others, at = _members(outside, "outside_")
-            own = outside.column("outside_component").to_numpy()[at]
+            _, sets = _members(block)
+            part = block.column("component").to_numpy()
+            queries, others = _members(outside, "outside_")
+            own = outside.column("outside_component").to_numpy()
             near = linked(others, sets, similarity)
             for i, j in zip(*np.nonzero(near & (own[:, None] != part[None, :]))):
                 found.append((queries[i], part[j]))
@@ -213,18 +203,17 @@ def _join_blocks(members: DataFrame, parts: DataFrame, similarity: tuple[int, in
     return connected_components(parts.select(F.col("node").alias("a"), F.col("component").alias("b")).union(across))
 
 
-def similar_groups(documents: DataFrame, similarity: tuple[int, int] = SIMILARITY, block: int = BLOCK) -> DataFrame:
-    """Group documents that are linked by near-equal shingle sets, directly or through others.
+def row_key() -> Column:
+    """A number for each pair of `doc_id` and `text`, never null."""
+    return F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
-    Takes `doc_id` (integer) and `text`; returns `doc_id, n_shingles, component_id`,
-    one row for each row given. Shingles are five consecutive words with A-Z taken
-    as a-z; a shorter text is one shingle. `component_id` is the smallest `doc_id`
-    that links lead to. A null, empty or blank text has no shingles and is linked
-    with nothing, so it keeps its own `doc_id`; equal texts are always linked.
-    A row without `doc_id` is grouped like any other and takes its group's number,
-    which is null only if no member has one. An empty table gives an empty result.
+
+def _grouped(documents: DataFrame, similarity: tuple[int, int], block: int) -> tuple[DataFrame, DataFrame]:
+    """Rows with `doc_id, node, n`, the number of their set and its size, and all sets with their `component`.
+
+    `lowest` has the smallest `doc_id` of a set's rows, if any has one, and that row's key.
     """
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), row_key().alias("key"))
     part, whole = similarity
     frequent = texts.sparkSession.sparkContext.broadcast(frequent_shingles(texts))
 
@@ -247,10 +236,10 @@ def similar_groups(documents: DataFrame, similarity: tuple[int, int] = SIMILARIT
                     rank = np.where(hot[place] == s, counts[place], 0)
                     s = s[np.argsort(rank, kind="stable")] if rank.any() else s
                 pivots.append(s[:window].view(np.int64))
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "node": pa.array(node, pa.int64()),
+            yield pa.record_batch({"doc_id": batch.column("doc_id"), "key": batch.column("key"), "node": pa.array(node, pa.int64()),
                                    "n": pa.array(size, pa.int64()), "pivots": pa.array(pivots, pa.list_(pa.int64()))})
 
-    described = stored(texts.mapInArrow(describe, "doc_id long, node long, n long, pivots array<long>"), "shingle-sets")
+    described = stored(texts.mapInArrow(describe, "doc_id long, key long, node long, n long, pivots array<long>"), "shingle-sets")
 
     # The smaller of two linked sets has their first common pivot even earlier.
     nearer = F.col("n") - F.ceil(F.col("n") * 2 * part / (part + whole)) + 1
@@ -263,13 +252,14 @@ def similar_groups(documents: DataFrame, similarity: tuple[int, int] = SIMILARIT
              .where("meets and node != before").select(F.col("node").alias("a"), F.col("before").alias("b")))
     near = connected_components(edges).select("node", F.col("component").alias("area"))
 
-    nodes = described.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    nodes = described.where("node is not null").groupBy("node").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "key")).alias("lowest"))
     areas = near.groupBy("area").agg(F.count("*").alias("members"))
     wanted = nodes.join(near, "node").join(areas, "area").select(
-        F.col("doc_id").alias("id"), F.col("node").alias("expected"), "area", "members")
+        F.col("lowest.key").alias("wanted"), "node", "area", "members")
 
-    found = stored(maybe_among(texts, "doc_id", wanted, "id").join(wanted, F.col("doc_id").eqNullSafe(F.col("id")))
-                   .select("text", F.col("expected").alias("node"), "area", "members"), "neighbourhoods")
+    # One text for each node, also where rows repeat.
+    found = stored(maybe_among(texts.select("key", "text"), "key", wanted, "wanted").dropDuplicates(["key"])
+                   .join(wanted, F.col("key") == F.col("wanted")).select("text", "node", "area", "members"), "neighbourhoods")
     crowded = _without_loners(found.where(F.col("members") > block), similarity)
     sizes = crowded.groupBy("area").agg(F.count("*").alias("left"))
     members = (found.where(F.col("members") <= block)
@@ -287,8 +277,22 @@ def similar_groups(documents: DataFrame, similarity: tuple[int, int] = SIMILARIT
 
     joined = parts if members.where("blocks > 1").isEmpty() else _join_blocks(members.where("blocks > 1"), parts, similarity, block)
 
-    ids = nodes.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    lowest = ids.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    result = ids.join(lowest, "component").select(F.col("node").alias("set"), "component_id")
-    return (described.join(result, F.col("node") == F.col("set"), "left")
+    return described, nodes.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
+def similar_groups(documents: DataFrame, similarity: tuple[int, int] = SIMILARITY, block: int = BLOCK) -> DataFrame:
+    """Group documents that are linked by near-equal shingle sets, directly or through others.
+
+    Takes `doc_id` (integer) and `text`; returns `doc_id, n_shingles, component_id`,
+    one row for each row given. Shingles are five consecutive words with A-Z taken
+    as a-z; a shorter text is one shingle. `component_id` is the smallest `doc_id`
+    that links lead to. A null, empty or blank text has no shingles and is linked
+    with nothing, so it keeps its own `doc_id`; equal texts are always linked.
+    A row without `doc_id` is grouped like any other and takes its group's number,
+    which is null only if no member has one. An empty table gives an empty result.
+    """
+    rows, sets = _grouped(documents, similarity, block)
+    lowest = sets.groupBy("component").agg(F.min("lowest.doc_id").alias("component_id"))
+    result = sets.join(lowest, "component").select(F.col("node").alias("set"), "component_id")
+    return (rows.join(result, F.col("node") == F.col("set"), "left")
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")))
