@@ -296,3 +296,18 @@ def similar_groups(documents: DataFrame, similarity: tuple[int, int] = SIMILARIT
     result = sets.join(lowest, "component").select(F.col("node").alias("set"), "component_id")
     return (rows.join(result, F.col("node") == F.col("set"), "left")
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")))
+
+
+def one_of_each(documents: DataFrame, similarity: tuple[int, int] = SIMILARITY, block: int = BLOCK) -> DataFrame:
+    """One row of each group that `similar_groups` finds, with all columns: the one with the smallest `doc_id`.
+
+    A row without `doc_id` is kept only if no other in its group has one. Null,
+    empty and blank texts belong to no group, so all their rows stay.
+    """
+    _, sets = _grouped(documents, similarity, block)
+    kept = stored(sets.groupBy("component").agg(F.min("lowest").alias("lowest")).select(F.col("lowest.key").alias("_kept")), "kept")
+    rows = documents.withColumn("_key", row_key())
+    chosen = (maybe_among(rows, "_key", kept, "_kept").dropDuplicates(["_key"])
+              .join(kept, F.col("_key") == F.col("_kept"), "left_semi").select(*documents.columns))
+    has_words = F.coalesce(F.regexp_like("text", F.lit(r"[^ \x09-\x0D]")), F.lit(False))
+    return chosen.union(documents.where(~has_words))
