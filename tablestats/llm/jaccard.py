@@ -74,7 +74,7 @@ def frequent_shingles(texts: DataFrame, most: int = FREQUENT) -> dict[str, np.nd
             yield count(sets)
 
     counts = stored(texts.select("text").mapInArrow(repeated, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")), "frequent")
-    sizes = counts.groupBy(F.least("n", F.lit(1000)).alias("n")).count().orderBy(F.desc("n")).collect()
+    sizes = counts.groupBy("n").count().orderBy(F.desc("n")).collect()
     least, total = 2, 0
     for row in sizes:
         total += row["count"]
