@@ -104,23 +104,24 @@ class ByteNetwork:
 
 
 def fit(labelled: DataFrame, texts: int = SAMPLE_TEXTS) -> ByteNetwork:
-    """Train on `text, lang`, with about `texts` documents of each language, or all if there are fewer.
+    """Train on `text, lang`, with about `texts` different texts of each language, or all if there are fewer.
 
     Rows without a text or language are left out. Without any usable row the
     network knows no language and calls every text unknown.
     """
-    rows = labelled.where("lang is not null and text is not null and text != ''").select("lang", "text")
-    counts = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
+    rows = labelled.where("lang is not null and text is not null and text != ''").select("lang", "text", F.xxhash64("text").alias("hash"))
+    counts = {r.lang: r["count"] for r in rows.select("lang", "hash").distinct().groupBy("lang").count().collect()}
     languages = sorted(counts)
     network = ByteNetwork(languages or [UNKNOWN])
     if not languages:
         return network
-    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
+    draw = F.pmod("hash", F.lit(1_000_000))
     share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1_000_000, 1_000_000 * texts // n + 1))])
     size = F.octet_length("text")
     room = F.greatest(size - WINDOW, F.lit(0)) + 1
     parts = F.array(*[F.substring(F.encode("text", "UTF-8"), (F.pmod(F.xxhash64("text", F.lit(i)), room) + 1).cast("int"), F.lit(WINDOW)) for i in range(SAMPLE_WINDOWS)])
-    sample = rows.where(draw < share[F.col("lang")]).select("lang", F.explode(parts).alias("part")).toPandas().sort_values(["lang", "part"])
+    drawn = rows.where(draw < share[F.col("lang")]).select("lang", "hash", parts.alias("parts")).dropDuplicates(["lang", "hash"])
+    sample = drawn.select("lang", F.explode("parts").alias("part")).toPandas().sort_values(["lang", "part"])
     windows = np.stack([np.frombuffer(bytes(p).ljust(WINDOW, b"\0"), np.uint8) for p in sample["part"]])
     network.train(windows, np.searchsorted(languages, sample["lang"].to_numpy(str)))
     return network

@@ -116,20 +116,20 @@ class CompressionClassifier:
 
 
 def fit(labelled: DataFrame, toxic: int = SAMPLE_TOXIC, ordinary: int = SAMPLE_ORDINARY) -> CompressionClassifier:
-    """Learn from `text, toxic` (1 or 0), taking about as many documents of either kind as asked.
+    """Learn from `text, toxic` (1 or 0), taking about as many different texts of either kind as asked.
 
     Rows without text or label are left out. Without toxic rows every text scores near 0.
     """
-    rows = labelled.where("toxic in (0, 1) and text != ''").where(F.length("text") <= SAMPLE_LENGTH).select("text", "toxic")
-    counts = {r.toxic: r["count"] for r in rows.groupBy("toxic").count().collect()}
+    rows = labelled.where("toxic in (0, 1) and text != ''").where(F.length("text") <= SAMPLE_LENGTH).select("text", "toxic", F.xxhash64("text").alias("hash"))
+    counts = {r.toxic: r["count"] for r in rows.select("toxic", "hash").distinct().groupBy("toxic").count().collect()}
     wanted = {1: toxic, 0: ordinary}
-    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
+    draw = F.pmod("hash", F.lit(1_000_000))
     share = {k: 1_000_000 * wanted[k] // n + 1 for k, n in counts.items()}
     chosen = F.lit(False)
     for k, s in share.items():
         chosen |= (F.col("toxic") == k) & (draw < min(s, 1_000_000))
     texts = {0: set(), 1: set()}
-    for row in rows.where(chosen).toLocalIterator():
+    for row in rows.where(chosen).dropDuplicates(["toxic", "hash"]).toLocalIterator():
         texts[row.toxic].add(row.text.encode())
     return CompressionClassifier(sorted(texts[1]), sorted(texts[0]))
 
