@@ -10,6 +10,7 @@ documents that the dictionaries have not seen, turns these gains into a score.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +26,8 @@ ORDINARY_BYTES, TOXIC_BYTES = 96 << 10, 4 << 10
 RUN = 5
 #: Labelled documents to learn from, of either kind, and the longest one taken, in characters.
 SAMPLE_TOXIC, SAMPLE_ORDINARY, SAMPLE_LENGTH = 1600, 4000, 20_000
+#: Windows of ordinary texts that their dictionary is trained on at most, drawn by a hash from all of them.
+ORDINARY_WINDOWS = 20_000
 _SETTINGS = dict(min_match=4, hash_log=17, chain_log=17, window_log=18, write_content_size=0, write_checksum=0, write_dict_id=0)
 
 
@@ -67,13 +70,17 @@ def _dictionary(size: int, texts: list[bytes], **settings: int) -> bytes:
 
 
 class CompressionClassifier:
-    """Two dictionaries, and a logistic curve over what the toxic one gains."""
+    """Two dictionaries, and a logistic curve over what the toxic one gains.
 
-    def __init__(self, toxic: list[bytes], ordinary: list[bytes]):
+    The ordinary dictionary learns from at most `ordinary_windows` windows.
+    """
+
+    def __init__(self, toxic: list[bytes], ordinary: list[bytes], ordinary_windows: int = ORDINARY_WINDOWS):
         half = lambda texts: (texts[::2], texts[1::2])
         (seen_toxic, new_toxic), (seen_ordinary, new_ordinary) = half(toxic), half(ordinary)
         passages = toxic_passages(seen_toxic, seen_ordinary)
-        self.ordinary = _dictionary(ORDINARY_BYTES, [w for t in seen_ordinary for w in windows(t)][:20_000], k=64, d=8)
+        drawn = sorted((w for t in seen_ordinary for w in windows(t)), key=zlib.crc32)[:ordinary_windows]
+        self.ordinary = _dictionary(ORDINARY_BYTES, drawn, k=64, d=8)
         self.toxic = _dictionary(TOXIC_BYTES, [b"".join(passages[i: i + 8]) for i in range(0, len(passages), 8)], k=16, d=6)
         self.weights = np.zeros(4)
         self.weights[-1] = -20.0
