@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablestats.llm import decontaminate, fingerprints, jaccard, language, packing, repeats, secrets, sharding, toxicity, warc
+from tablestats.llm import decontaminate, fingerprints, jaccard, language, packing, repeats, search, secrets, sharding, toxicity, warc
 from tablestats.plans.tables import read_table
 from tablestats.sources.paths import scratch_path
 
@@ -78,3 +78,9 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shingle count and the smallest id among its near copies."""
     return jaccard.similar_groups(read_table(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best matches of every hundredth vector among all others, on components in units of 1/1024."""
+    vectors = search.whole_numbers(read_table(spark, data_dir, "embeddings"), "embedding")
+    return search.top_matches(vectors, vectors.where(F.col("vec_id") % 100 == 0)).select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")
