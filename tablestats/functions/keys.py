@@ -21,6 +21,11 @@ def composite_key(cols, sep: str = "-", missing: str = MISSING_TOKEN) -> Column:
     return F.concat_ws(sep, *parts)
 
 
+def clean_code(col: str) -> Column:
+    """An airport code without surrounding spaces and with a-z as capitals; other characters stay."""
+    return F.translate(F.trim(col), "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+
+
 def route_key(sep: str = "-") -> Column:
     """The carrier-month-origin-destination label of a typed flight row."""
     return composite_key(ROUTE_KEY_COLUMNS, sep)

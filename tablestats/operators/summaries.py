@@ -182,16 +182,13 @@ def repeated_rows_by(df: DataFrame, key: str) -> DataFrame:
 def latest_versions(df: DataFrame, key: Sequence[str], version: str) -> DataFrame:
     """Distinct rows whose version equals the latest version of their key.
 
-    Exact copies collapse first (map-side). The latest version per key is an
-    algebraic aggregate, joined back on the key and the version: rows of one
-    key spread over tasks by their version, and only the latest can match.
+    Each task first drops what is older than the latest version it has seen of a key, so that a key
+    with very many versions costs little more than its latest rows. Equal rows share their
+    key and so meet in the same task without another shuffle. Rows without a version are left out.
     """
-    distinct = df.dropDuplicates()
-    latest = distinct.groupBy(*key).agg(F.max(version).alias("_latest")).select(
-        *[F.col(k).alias(f"_k{i}") for i, k in enumerate(key)], "_latest")
-    cond = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(key)]
-    cond.append(F.col(version) == F.col("_latest"))
-    return distinct.join(latest, cond, "left_semi")
+    newest_first = Window.partitionBy(*key).orderBy(F.col(version).desc())
+    return (df.where(F.col(version).isNotNull()).withColumn("_rank", F.rank().over(newest_first))
+            .where("_rank = 1").drop("_rank").dropDuplicates())
 
 
 def unknown_codes(df: DataFrame, kinds: Mapping[str, str], known: DataFrame,

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablestats.operators import clean
 from tablestats.operators.prepare import rebalance
@@ -47,9 +48,9 @@ def ingest_landed_files(spark: SparkSession, landing: str, out_dir: str,
     return result
 
 
-def read_back(spark: SparkSession, path: str) -> DataFrame:
-    """A written table, read in a new session with the schema stored in its files."""
-    return read_parquet(spark, path, new_session=True)
+def read_back(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """A written table, read in a new session with the schema stored in its files, or the given one."""
+    return read_parquet(spark, path, new_session=True, schema=schema)
 
 
 def ingest_flight_lines(spark: SparkSession, landing: str, out_dir: str | None = None) -> DataFrame:
@@ -86,8 +87,9 @@ def write_parquet_by_year(spark: SparkSession, data_dir: str, out_dir: str | Non
     and a large one as many as its size asks for.
     """
     path = out_dir or scratch_path(spark, "by-year")
-    write_parquet(rebalance(ontime(spark, data_dir), None, "Year"), path, partition_by=["Year"], mode=mode)
-    return read_back(spark, path).select(*ONTIME_COLUMNS)
+    flights = ontime(spark, data_dir)
+    write_parquet(rebalance(flights, None, "Year"), path, partition_by=["Year"], mode=mode)
+    return read_back(spark, path, flights.schema).select(*ONTIME_COLUMNS)
 
 
 WRITE_PARQUET_BY_YEAR_SQL = "SELECT * FROM ontime"

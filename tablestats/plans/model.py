@@ -115,7 +115,7 @@ def ols_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # SQL: per-weekday intercepts a_d and the pooled slope b, from screened rows.
-_FIT_SQL = (
+FIT_SQL = (
     "s AS (SELECT Distance / 1000.0 AS x, CAST(ArrDelay AS DOUBLE) AS y, DayOfWeek AS d, * "
     "FROM {source} WHERE " + SCREENED_SQL + "{extra}), "
     "g AS (SELECT d, regr_sxy(y, x) AS sxy, regr_sxx(y, x) AS sxx, avg(x) AS mx, avg(y) AS my "
@@ -126,7 +126,7 @@ _FIT_SQL = (
     "UNION ALL SELECT 'x1', (SELECT b FROM slope) "
     "UNION ALL SELECT 'x' || CAST(d AS VARCHAR), a - (SELECT a FROM a WHERE d = 1) FROM a WHERE d > 1) "
 )
-OLS_FIT_SQL = "WITH " + _FIT_SQL.format(source="ontime", extra="") + "SELECT term, estimate FROM coef"
+OLS_FIT_SQL = "WITH " + FIT_SQL.format(source="ontime", extra="") + "SELECT term, estimate FROM coef"
 
 
 def coordinate_descent_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,14 +141,8 @@ def descent_until_converged(spark: SparkSession, data_dir: str) -> DataFrame:
                                          DESCENT_UNCAPPED_SWEEPS)
 
 
-def ols_fit_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, residual and total sums of squares, RMSE and R² of the least-squares fit.
-
-    One scan gives the coefficients; a second computes the residuals with them
-    inlined as literals.
-    """
-    design = _design(spark, data_dir)
-    beta, sums = regression.ols_coefficients(design)
+def fit_quality(design: DataFrame, beta, sums: dict) -> DataFrame:
+    """Rows, residual and total sums of squares, RMSE and R² of coefficients from `ols_coefficients`."""
     n = int(sums["n"])
     ybar = float(sums[f"s_0_{len(DESIGN_TERMS)}"]) / n
     resid = F.col("y") - regression.predict(design, beta)
@@ -159,7 +153,17 @@ def ols_fit_quality(spark: SparkSession, data_dir: str) -> DataFrame:
                       (F.lit(1.0) - F.try_divide("rss", "tss")).alias("r2"))
 
 
-OLS_FIT_QUALITY_SQL = "WITH " + _FIT_SQL.format(source="ontime", extra="") + (
+def ols_fit_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, residual and total sums of squares, RMSE and R² of the least-squares fit.
+
+    One scan gives the coefficients; a second computes the residuals with them
+    inlined as literals.
+    """
+    design = _design(spark, data_dir)
+    return fit_quality(design, *regression.ols_coefficients(design))
+
+
+OLS_FIT_QUALITY_SQL = "WITH " + FIT_SQL.format(source="ontime", extra="") + (
     ", fitted AS (SELECT s.y, a.a + (SELECT b FROM slope) * s.x AS yhat FROM s JOIN a ON s.d = a.d) "
     "SELECT count(*) AS n, sum((y - yhat) * (y - yhat)) AS rss, "
     "sqrt(sum((y - yhat) * (y - yhat)) / count(*)) AS rmse, "
@@ -220,7 +224,7 @@ def delay_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
                          (F.col("ArrDelay") - predicted).alias("residual"))
 
 
-DELAY_PREDICTIONS_SQL = "WITH " + _FIT_SQL.format(source="ontime", extra="") + (
+DELAY_PREDICTIONS_SQL = "WITH " + FIT_SQL.format(source="ontime", extra="") + (
     "SELECT Year, Month, DayOfMonth, UniqueCarrier, FlightNum, Origin, Dest, ArrDelay, "
     "a.a + (SELECT b FROM slope) * s.x AS predicted, "
     "ArrDelay - (a.a + (SELECT b FROM slope) * s.x) AS residual FROM s JOIN a ON s.d = a.d")
@@ -243,7 +247,7 @@ def delay_model_holdout(spark: SparkSession, data_dir: str,
         F.sqrt(F.try_divide("_sse_test", "n_test")).alias("rmse_test"))
 
 
-DELAY_MODEL_HOLDOUT_SQL = "WITH " + _FIT_SQL.format(source="ontime", extra=" AND Year <= 2005") + (
+DELAY_MODEL_HOLDOUT_SQL = "WITH " + FIT_SQL.format(source="ontime", extra=" AND Year <= 2005") + (
     ", ev AS (SELECT Year, CAST(ArrDelay AS DOUBLE) AS y, Distance / 1000.0 AS x, DayOfWeek AS d "
     f"FROM ontime WHERE {SCREENED_SQL}), "
     "r AS (SELECT ev.Year, ev.y - (a.a + (SELECT b FROM slope) * ev.x) AS e FROM ev JOIN a ON ev.d = a.d) "
@@ -257,7 +261,7 @@ def ols_delay_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return regression.ols(_line_design(spark, data_dir))
 
 
-OLS_DELAY_FIT_SQL = PARSED_LINES_SQL + ", " + _FIT_SQL.format(source="parsed", extra="") + (
+OLS_DELAY_FIT_SQL = PARSED_LINES_SQL + ", " + FIT_SQL.format(source="parsed", extra="") + (
     "SELECT term, estimate FROM coef")
 
 
