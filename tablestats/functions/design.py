@@ -56,3 +56,8 @@ def design_columns(
         cols.append((level == F.lit(lv)).cast("double").alias(f"x{k}"))
     cols.append(F.col(response).cast("double").alias(RESPONSE))
     return cols
+
+
+def dummies(col: str, levels, prefix: str) -> list[Column]:
+    """One 0/1 column per level, `<prefix>_<level>`; a null or unlisted value has 0 in all of them."""
+    return [F.coalesce((F.col(col) == F.lit(level)).cast("double"), F.lit(0.0)).alias(f"{prefix}_{level}") for level in levels]

@@ -13,7 +13,6 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,8 +25,11 @@ from tablestats.operators.normal_equations import (
     solve_least_squares,
     unpack_gram,
 )
+from tablestats.operators.prepare import cached
 
 Z_COLUMNS: tuple[str, ...] = DESIGN_TERMS + (RESPONSE,)
+# Coordinates that one scan updates when a design is too wide for all its cross products.
+BLOCK_TERMS = 16
 
 
 def design_matrix(df: DataFrame, screened: bool = True, **encoding) -> DataFrame:
@@ -234,19 +236,20 @@ def _descent(design: DataFrame, tol: float, max_sweeps: int, trace: bool,
 
 def coordinate_descent(design: DataFrame, tol: float = 1e-3, max_sweeps: int = 11,
                        mode: str = "gram", terms: Sequence[str] = DESIGN_TERMS,
-                       response: str = RESPONSE) -> DataFrame:
+                       response: str = RESPONSE, block: int = BLOCK_TERMS) -> DataFrame:
     """`term, estimate, sweeps, converged` of cyclic coordinate descent.
 
     `mode="gram"` (default) scans the data once for the cross products and runs
     the sweeps on them, which gives the same iterates as rescanning. `mode="scan"`
-    rescans the cached design for every coordinate update (one small job each),
-    for designs too wide for their cross products to fit on one machine.
+    rescans the cached design in every sweep, once for each `block` of coordinates, and
+    again gives the same iterates. It is for designs too wide for all their cross products:
+    only those within a block are ever summed.
     """
     if mode == "gram":
         return _descent(design, tol, max_sweeps, False, terms, response)
     if mode != "scan":
         raise ValueError(f"unknown mode {mode!r}")
-    return _descent_by_scans(design, tol, max_sweeps, terms, response)
+    return _descent_by_scans(design, tol, max_sweeps, terms, response, block)
 
 
 def descent_trace(design: DataFrame, tol: float = 1e-3, max_sweeps: int = 11,
@@ -256,28 +259,30 @@ def descent_trace(design: DataFrame, tol: float = 1e-3, max_sweeps: int = 11,
 
 
 def _descent_by_scans(design: DataFrame, tol: float, max_sweeps: int,
-                      terms: Sequence[str], response: str) -> DataFrame:
+                      terms: Sequence[str], response: str, block: int) -> DataFrame:
     spark = design.sparkSession
-    cached = design.select(*terms, response).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        sq = {r["term"]: r["value"] for r in sum_squares(cached, tuple(terms)).collect()}
-        n = cached.count()
-        if n == 0:
-            raise SingularDesign("no rows to fit")
-        denom = [sq[t] for t in terms]
-        if any(d == 0 for d in denom):
-            raise SingularDesign("a design column is all zeros")
-        beta = [0.0] * len(terms)
-        y = F.col(response)
-        sweep, change = 0, float("inf")
+    blocks = [list(terms[at: at + block]) for at in range(0, len(terms), block)]
+    beta = {t: 0.0 for t in terms}
+    sweep, change = 0, float("inf")
+    with cached(design.select(*terms, response)) as rows:
+        within = []
+        for some in blocks:
+            sums = gram_sums(rows, some).first().asDict()
+            within.append(unpack_gram(sums, len(some)))
+            if not sums["n"]:
+                raise SingularDesign("no rows to fit")
+            if np.any(np.diag(within[-1]) == 0):
+                raise SingularDesign("a design column is all zeros")
         while sweep < max_sweeps and change > tol:
-            sweep += 1
-            old = list(beta)
-            for k, t in enumerate(terms):
-                num = cached.agg(F.sum(F.col(t) * (y - _fitted(beta, terms, skip=k)))).first()[0]
-                beta[k] = float(num or 0.0) / denom[k]
-            change = float(sum(abs(a - b) for a, b in zip(beta, old)))
-    finally:
-        cached.unpersist()
-    rows = [(t, float(b), sweep, bool(change <= tol)) for t, b in zip(terms, beta)]
-    return spark.createDataFrame(rows, "term string, estimate double, sweeps int, converged boolean")
+            sweep, change = sweep + 1, 0.0
+            for some, products in zip(blocks, within):
+                residual = F.col(response) - _fitted(list(beta.values()), terms)
+                left = np.array([v or 0.0 for v in rows.select(*some, residual.alias("_r")).agg(*[F.sum(F.col(t) * F.col("_r")) for t in some]).first()])
+                for k, t in enumerate(some):
+                    # What an update explains is taken from the coordinates after it, without another scan.
+                    step = float(left[k] / products[k, k])
+                    beta[t] += step
+                    left -= products[:, k] * step
+                    change += abs(step)
+    out = [(t, b, sweep, bool(change <= tol)) for t, b in beta.items()]
+    return spark.createDataFrame(out, "term string, estimate double, sweeps int, converged boolean")

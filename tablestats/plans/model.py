@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablestats.functions.design import DESIGN_TERMS, design_columns, screen_condition
+from tablestats.functions.design import DESIGN_TERMS, RESPONSE, design_columns, dummies, screen_condition
 from tablestats.operators import clean, regression
 from tablestats.plans.flights import SCREENED_SQL
 from tablestats.plans.landed import PARSED_LINES_SQL
@@ -276,3 +276,18 @@ def descent_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     return regression.descent_trace(_line_design(spark, data_dir), DESCENT_TOLERANCE,
                                     DESCENT_MAX_SWEEPS)
 
+
+
+def wide_descent_fit(spark: SparkSession, data_dir: str, max_sweeps: int = DESCENT_MAX_SWEEPS) -> DataFrame:
+    """Coordinate descent of the delay model with a dummy for every month and carrier but the first.
+
+    Its predictors grow with the number of carriers, so their cross products are summed
+    only within blocks. Carriers are those of the screened flights, as stored.
+    """
+    rows = ontime(spark, data_dir).where(screen_condition())
+    # One name per carrier, of which there are as many as columns in the design.
+    known = sorted(r[0] for r in rows.where("UniqueCarrier is not null").select("UniqueCarrier").distinct().collect())
+    extra = [*dummies("Month", range(2, 13), "month"), *dummies("UniqueCarrier", known[1:], "carrier")]
+    design = rows.select(*design_columns(), *extra)
+    terms = [c for c in design.columns if c != RESPONSE]
+    return regression.coordinate_descent(design, DESCENT_TOLERANCE, max_sweeps, mode="scan", terms=terms)

@@ -81,3 +81,31 @@ def test_descent_on_lines_and_trace_agree(spark, sf_dir):
         per_sweep.setdefault(r["sweep"], set()).add(r["l1_change"])
     assert all(len(v) == 1 for v in per_sweep.values())
     assert sorted(per_sweep) == list(range(1, last + 1))
+
+
+@pytest.mark.parametrize("block", [1, 3, 50])
+def test_scanning_in_blocks_gives_the_same_iterates(spark, sf_dir, block):
+    design = model.screened_design(model.ontime(spark, sf_dir))
+    want = {r["term"]: r for r in model.regression.coordinate_descent(design, max_sweeps=4).collect()}
+    got = model.regression.coordinate_descent(design, max_sweeps=4, mode="scan", block=block).collect()
+    assert [r["term"] for r in got] == list(model.DESIGN_TERMS)
+    for r in got:
+        assert r["estimate"] == pytest.approx(want[r["term"]]["estimate"], rel=1e-7)
+        assert (r["sweeps"], r["converged"]) == (4, False)
+
+
+def test_wide_descent_equals_direct_sweeps(spark, duck, sf_dir):
+    """Descent with a dummy per month and carrier, against sweeps over the whole matrix of products."""
+    got = model.wide_descent_fit(spark, sf_dir, max_sweeps=3).collect()
+    rows = duck.execute(model.DESIGN_SQL.replace("FROM ontime", ", Month, UniqueCarrier FROM ontime")).fetchnumpy()
+    carriers = np.asarray(rows["UniqueCarrier"], str)
+    columns = {t: np.asarray(rows[t], float) for t in model.DESIGN_TERMS}
+    columns |= {f"month_{m}": (rows["Month"] == m).astype(float) for m in range(2, 13)}
+    columns |= {f"carrier_{c}": (carriers == c).astype(float) for c in sorted(set(carriers))[1:]}
+    assert [r["term"] for r in got] == list(columns)
+    x, y = np.column_stack(list(columns.values())), np.asarray(rows["y"], float)
+    g, b, beta = x.T @ x, x.T @ y, np.zeros(len(columns))
+    for _ in range(3):
+        for p in range(len(b)):
+            beta[p] += (b[p] - g[p] @ beta) / g[p, p]
+    assert [r["estimate"] for r in got] == pytest.approx(list(beta), rel=1e-7, abs=1e-7)
