@@ -258,6 +258,25 @@ def descent_trace(design: DataFrame, tol: float = 1e-3, max_sweeps: int = 11,
     return _descent(design, tol, max_sweeps, True, terms, response)
 
 
+def _scores(beta: dict[str, float], some: Sequence[str], response: str):
+    """Sums of the predictors `some` times the residual at `beta`; one row each from every task.
+
+    The coefficients travel with the function, so no scan needs code of its own.
+    """
+    terms, values = list(beta), np.array(list(beta.values()))
+    wanted = [terms.index(t) for t in some]
+
+    def per_task(batches):
+        total = np.zeros(len(wanted))
+        for batch in batches:
+            x = np.column_stack([batch.column(c).to_numpy(zero_copy_only=False) for c in terms]).astype(float)
+            residual = batch.column(response).to_numpy(zero_copy_only=False).astype(float) - x @ values
+            total += x[:, wanted].T @ residual
+        yield pa.record_batch([pa.array(range(len(wanted)), pa.int32()), pa.array(total)], ["k", "value"])
+
+    return per_task
+
+
 def _descent_by_scans(design: DataFrame, tol: float, max_sweeps: int,
                       terms: Sequence[str], response: str, block: int) -> DataFrame:
     spark = design.sparkSession
@@ -276,8 +295,8 @@ def _descent_by_scans(design: DataFrame, tol: float, max_sweeps: int,
         while sweep < max_sweeps and change > tol:
             sweep, change = sweep + 1, 0.0
             for some, products in zip(blocks, within):
-                residual = F.col(response) - _fitted(list(beta.values()), terms)
-                left = np.array([v or 0.0 for v in rows.select(*some, residual.alias("_r")).agg(*[F.sum(F.col(t) * F.col("_r")) for t in some]).first()])
+                sums = rows.mapInArrow(_scores(beta, some, response), "k int, value double").groupBy("k").agg(F.sum("value"))
+                left = np.array([value for _, value in sorted(sums.collect())])
                 for k, t in enumerate(some):
                     # What an update explains is taken from the coordinates after it, without another scan.
                     step = float(left[k] / products[k, k])

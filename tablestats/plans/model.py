@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tablestats.functions.design import DESIGN_TERMS, RESPONSE, design_columns, dummies, screen_condition
 from tablestats.operators import clean, regression
+from tablestats.operators.prepare import rebalance
 from tablestats.plans.flights import SCREENED_SQL
 from tablestats.plans.landed import PARSED_LINES_SQL
 from tablestats.plans.tables import ontime, ontime_lines
@@ -284,10 +285,11 @@ def wide_descent_fit(spark: SparkSession, data_dir: str, max_sweeps: int = DESCE
     Its predictors grow with the number of carriers, so their cross products are summed
     only within blocks. Carriers are those of the screened flights, as stored.
     """
-    rows = ontime(spark, data_dir).where(screen_condition())
+    rows = ontime(spark, data_dir).where(screen_condition()).select("ArrDelay", "Distance", "DayOfWeek", "Month", "UniqueCarrier")
     # One name per carrier, of which there are as many as columns in the design.
     known = sorted(r[0] for r in rows.where("UniqueCarrier is not null").select("UniqueCarrier").distinct().collect())
     extra = [*dummies("Month", range(2, 13), "month"), *dummies("UniqueCarrier", known[1:], "carrier")]
-    design = rows.select(*design_columns(), *extra)
+    # The design is read many times, so its rows are first spread over all cores.
+    design = rebalance(rows, spark.sparkContext.defaultParallelism).select(*design_columns(), *extra)
     terms = [c for c in design.columns if c != RESPONSE]
     return regression.coordinate_descent(design, DESCENT_TOLERANCE, max_sweeps, mode="scan", terms=terms)
