@@ -22,7 +22,7 @@ _PAIR = 0x0000000100000001
 
 def _votes(word: Column) -> list[Column]:
     """Sums of the votes for each bit, two bits to a sum, and last the sum of all votes."""
-    weight = F.greatest(F.least(F.length(word), F.lit(16)) - 1, F.lit(1)).cast("long")
+    weight = F.when(word.isNull(), 0).otherwise(F.greatest(F.least(F.length(word), F.lit(16)) - 1, F.lit(1))).cast("long")
     halves = [F.col("_low"), F.col("_high")]
     sums = [F.sum(F.shiftrightunsigned(h, k).bitwiseAND(F.lit(_PAIR)) * weight).alias(f"v{i}_{k}")
             for i, h in enumerate(halves) for k in range(32)]
