@@ -1,9 +1,10 @@
 """Shards of near equal size that keep similar documents together: a k-d tree over metadata.
 
 The points of the tree are distinct texts, weighted with the bytes of all their
-copies, so copies stay in one shard. A text whose copies alone are a sizable part
-of a shard becomes several points. Each level of the tree splits every node at
-the weighted median of the metadata column in which the node is widest.
+copies, so copies stay in one shard. Only a text whose copies outweigh a shard is dealt over
+several. Each level of the tree splits every node at the weighted median of the
+metadata column in which the node is widest. Heavy points come before all others in that
+order: the median then lies among light ones, and both halves weigh nearly the same.
 """
 
 from __future__ import annotations
@@ -16,8 +17,8 @@ from pyspark.sql import functions as F
 
 from tablestats.llm.tables import numbered, stored
 
-#: Heaviest point, as a part of a shard.
-POINT_SHARE = 1 / 32
+#: Weight from which a point is heavy, as a part of a shard.
+HEAVY_SHARE = 1 / 32
 
 
 def text_bytes() -> Column:
@@ -38,12 +39,13 @@ def kd_shards(documents: DataFrame, metadata: Mapping[str, Column], target_bytes
         F.xxhash64("text").alias("content"), *[c.alias(n) for n, c in dims.items()]), "sizes")
     total = rows.agg(F.sum("size")).first()[0] or 0
     levels = int(math.log2(shards)) if shards else max(0, math.ceil(math.log2(max(total, 1) / target_bytes)))
-    heaviest = max(1, int(total * POINT_SHARE / 2 ** levels))
+    shard = total / 2 ** levels
+    heavy_from = max(1, int(shard * HEAVY_SHARE))
 
-    # At most total / heaviest texts are this heavy, whatever the size of the corpus.
+    # At most as many texts as there are shards outweigh one, whatever the size of the corpus.
     heavy = (rows.groupBy("content").agg(F.sum("size").alias("all"), F.count("*").alias("copies"))
-             .where((F.col("all") > heaviest) & (F.col("copies") > 1))
-             .select("content", F.ceil(F.col("all") / heaviest).alias("pieces")))
+             .where((F.col("all") > shard) & (F.col("copies") > 1))
+             .select("content", F.ceil(F.col("all") / heavy_from).alias("pieces")))
     rows = (rows.join(F.broadcast(heavy), "content", "left")
             .withColumn("piece", F.coalesce(F.pmod(F.xxhash64("doc_id"), "pieces"), F.lit(0))).drop("pieces"))
     points = rows.groupBy("content", "piece").agg(F.sum("size").alias("weight"), *[F.min(d).alias(d) for d in dims]).withColumn("node", F.lit(0))
@@ -55,7 +57,8 @@ def kd_shards(documents: DataFrame, metadata: Mapping[str, Column], target_bytes
                  .select(F.col("node").alias("of"), "all", F.array_position("widths", F.array_max("widths")).cast("int").alias("widest")))
         split = (points.join(F.broadcast(nodes), F.col("node") == F.col("of"))
                  .withColumn("along", F.element_at(F.array(*dims), F.col("widest"))))
-        ordered = numbered(split, ["node"], ["along", "content", "piece"], "before", weight="weight")
+        heaviest_first = F.when(F.col("weight") > heavy_from, -F.col("weight")).otherwise(F.lit(0))
+        ordered = numbered(split, ["node"], [heaviest_first, "along", "content", "piece"], "before", weight="weight")
         points = (ordered.withColumn("node", F.col("node") * 2 + (F.col("before") * 2 + F.col("weight") > F.col("all")).cast("int"))
                   .drop("before", "of", "all", "widest", "along"))
     leaves = points.select("content", "piece", F.col("node").alias("shard"))
