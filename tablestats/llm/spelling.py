@@ -152,7 +152,7 @@ def neighbours(words: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     cell = [f"c{i}" for i in range(len(CLASSES) + 1)]
     counted = [F.regexp_count("word", F.lit(f"[{letters}]")) for letters in CLASSES]
     others = F.length("word") - sum(counted[1:], counted[0])
-    placed = stored(words.select("word", "n", *[c.alias(name) for c, name in zip([*counted, others], cell)]), "words")
+    placed = words.select("word", "n", *[c.alias(name) for c, name in zip([*counted, others], cell)])
     sizes = placed.groupBy(*cell).agg(F.ceil(F.count("*") / block_words).alias("parts"))
     blocks = stored(placed.join(sizes, cell).withColumn("part", F.pmod(F.xxhash64("word"), "parts"))
                     .groupBy(*cell, "part").agg(F.collect_list(F.struct("word", "n")).alias("w"))
@@ -179,6 +179,7 @@ def variant_groups(words: DataFrame, ratio: int = 2, block_words: int = BLOCK_WO
     from word to word ends. `n_near` counts the words one edit away. `words` has distinct
     `word` and their `n`.
     """
+    words = stored(words.select("word", "n"), "words")
     near = neighbours(words, block_words)
     known = F.col("near_n") >= F.col("n") * ratio
     formed = stored(words.select("word", "n").join(near, "word", "left").select(
