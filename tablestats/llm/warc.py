@@ -17,6 +17,7 @@ import struct
 import uuid
 from base64 import b32decode, b32encode
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
 import zstandard
@@ -32,13 +33,15 @@ ARCHIVE_BYTES = 256 << 20
 SAMPLE_BYTES = 2 << 20
 DICTIONARY_BYTES = 64 << 10
 DICTIONARY_FRAME = 0x184D2A5D
+#: Characters that stay as they are in an address; all others are percent-encoded.
+PRINTABLE = "".join(map(chr, range(33, 127)))
 _SAME = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def _record(page_id: int | None, url: str | None, size: int, digest: str, html: bytes | None, refers_to: int | None, date: str) -> bytes:
     revisit = html is None
     block = (f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n").encode() + (html or b"")
-    target = (url or "").encode("ascii", "replace").decode().replace("\r", "").replace("\n", "")
+    target = quote(url or "", safe=PRINTABLE)
     head = ["WARC/1.1", f"WARC-Type: {'revisit' if revisit else 'response'}", f"WARC-Record-ID: <urn:page:{'' if page_id is None else page_id}>",
             f"WARC-Date: {date}", f"WARC-Target-URI: {target}", f"WARC-Payload-Digest: sha1:{b32encode(bytes.fromhex(digest)).decode()}",
             "Content-Type: application/http;msgtype=response", f"Content-Length: {len(block)}"]
@@ -170,7 +173,8 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
     """Read archives back: `page_id, url, payload_bytes, payload_digest, record_type, refers_to, html`.
 
     Size and digest are those of the page's full content, for referring records as
-    well; their `html` is null. A record whose content doesn't match its digest is an error.
+    well; their `html` is null. Characters that can't stand in an address are
+    percent-encoded in `url`. A record whose content doesn't match its digest is an error.
     """
     def page(urn: str | None) -> int | None:
         number = (urn or "")[len("<urn:page:"):-1]
