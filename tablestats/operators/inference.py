@@ -6,9 +6,11 @@ written sums: one row per group, not per observation.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,6 +60,99 @@ def ols_with_group_intercepts(design: DataFrame, group: str, terms: Sequence[str
     return shared.select("term", F.lit(None).cast(design.schema[group].dataType).alias(group), "n", "estimate").union(intercepts)
 
 
+def _level_products(size: int):
+    """Sums of products of a batch's sparse rows of `size` columns, as `i, j, value` with i <= j."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((size, size))
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1024):
+                part = batch.slice(at, 1024)
+                columns, values = part.column("columns"), part.column("sums")
+                rows = np.zeros((part.num_rows, size))
+                owner = np.repeat(np.arange(part.num_rows), columns.value_lengths().to_numpy())
+                rows[owner, columns.flatten().to_numpy()] = values.flatten().to_numpy()
+                total += rows.T @ (rows / part.column("weight").to_numpy()[:, None])
+        i, j = np.nonzero(np.triu(total))
+        yield pa.record_batch({"i": i.astype(np.int32), "j": j.astype(np.int32), "value": total[i, j]})
+    return run
+
+
+def additive_effects(design: DataFrame, factors: Sequence[str], longest: str, terms: Sequence[str] = DESIGN_TERMS,
+                     response: str = RESPONSE, penalty: float = 1.0) -> DataFrame:
+    """Least squares on `terms` with an effect for every level of several factors: `kind, level, n, estimate`.
+
+    What is minimised is the sum of squared residuals plus `penalty` times that of the effects, which
+    settles how much of a delay belongs to which factor. The terms themselves are not penalised;
+    `terms[0]` has to be the constant 1. Factors are text columns; a null level has no effect.
+
+    The rows are reduced to sums per level and counts per pair of levels. The factor `longest` may have any
+    number of levels: its effects are eliminated level by level inside tasks, which leaves equations for the
+    terms and the levels of `factors` only. Those have to fit a square matrix on the Spark driver, so
+    `factors` are for codes, some thousands at most. No rows or linearly dependent terms fail the job.
+    """
+    spark, columns = design.sparkSession, (*terms, response)
+    totals = gram_sums(design, columns).first().asDict()
+    gram = unpack_gram(totals, len(columns))
+    solve_least_squares(gram[:-1, :-1], gram[:-1, -1], totals["n"])
+
+    every = [*factors, longest]
+    groups = [[f] for f in every] + [list(pair) for pair in combinations(every, 2)]
+    sums = written(design.groupingSets([[F.col(c) for c in g] for g in groups], *map(F.col, every))
+                   .agg(F.grouping_id().alias("set"), F.count(F.lit(1)).alias("n"), *[F.sum(c).alias(f"s_{i}") for i, c in enumerate(columns)]), "level-sums")
+
+    def of(*group: str) -> DataFrame:
+        """Sums of the levels, or pairs of levels, that exist."""
+        left_out = sum(1 << at for at, f in enumerate(reversed(every)) if f not in group)
+        return sums.where(F.col("set") == left_out).dropna(subset=list(group))
+
+    place, levels = {}, []
+    for factor in factors:
+        for row in of(factor).orderBy(factor).collect():
+            place[factor, row[factor]] = len(columns) + len(levels)
+            levels.append((factor, row[factor], row.n, [row[f"s_{i}"] for i in range(len(columns))]))
+    size = len(columns) + len(levels)
+    full = np.zeros((size, size))
+    full[:len(columns), :len(columns)] = gram
+    for at, (_, _, n, products) in enumerate(levels, len(columns)):
+        full[at, at] = n + penalty
+        full[at, :len(columns)] = full[:len(columns), at] = products
+    for a, b in combinations(factors, 2):
+        for row in of(a, b).select(a, b, "n").toLocalIterator():
+            i, j = place[a, row[a]], place[b, row[b]]
+            full[i, j] = full[j, i] = row.n
+
+    # Of each level of the longest factor: its sum in every other column of the equations.
+    shared = of(longest).select(longest, F.posexplode(F.array(*[F.col(f"s_{i}") for i in range(len(columns))])).alias("column", "sum"))
+    for factor in factors:
+        numbers = spark.createDataFrame([(level, at) for (f, level), at in place.items() if f == factor], "level string, column int")
+        shared = shared.union(of(factor, longest).join(F.broadcast(numbers), F.col(factor) == F.col("level"))
+                              .select(longest, "column", F.col("n").cast("double")))
+    # The constant's sum is the number of rows.
+    weight = F.sum(F.when(F.col("column") == 0, F.col("sum"))) + F.lit(penalty)
+    pairs = F.collect_list(F.struct("column", "sum"))
+    by_level = written(shared.groupBy(longest).agg(weight.alias("weight"), pairs.alias("pairs"))
+                       .select(longest, "weight", F.col("pairs.column").alias("columns"), F.col("pairs.sum").alias("sums")), "eliminated")
+    products = (by_level.select("weight", "columns", "sums").mapInArrow(_level_products(size), "i int, j int, value double")
+                .groupBy("i", "j").agg(F.sum("value").alias("value")).toArrow())
+    i, j, value = (products.column(c).to_numpy() for c in ("i", "j", "value"))
+    full[i, j] -= value
+    full[j[i != j], i[i != j]] -= value[i != j]
+
+    unknown = np.delete(np.arange(size), len(terms))
+    lengths = np.sqrt(np.diag(full)[unknown])
+    estimates = np.zeros(size)
+    estimates[unknown] = np.linalg.solve(full[np.ix_(unknown, unknown)] / np.outer(lengths, lengths), full[unknown, len(terms)] / lengths) / lengths
+
+    rows = [("term", t, int(totals["n"]), float(b)) for t, b in zip(terms, estimates)]
+    rows += [(f, level, n, float(b)) for (f, level, n, _), b in zip(levels, estimates[len(columns):])]
+    # A level's effect is what the other effects leave of its response, shrunk by the penalty.
+    left = F.array(*[F.lit(float(b)) for b in [*-estimates[:len(terms)], 1.0, *-estimates[len(columns):]]])
+    unexplained = F.aggregate(F.zip_with("columns", "sums", lambda c, s: F.element_at(left, c + 1) * s), F.lit(0.0), lambda a, b: a + b)
+    rest = by_level.select(F.lit(longest).alias("kind"), F.col(longest).alias("level"), F.round(F.col("weight") - penalty).cast("long").alias("n"),
+                           (unexplained / F.col("weight")).alias("estimate"))
+    return spark.createDataFrame(rows, "kind string, level string, n long, estimate double").union(rest)
+
+
 def ols_standard_errors(design: DataFrame, clusters: Sequence[str], terms: Sequence[str] = DESIGN_TERMS,
                         response: str = RESPONSE, name: str = "se_clustered") -> DataFrame:
     """Least-squares coefficients with two standard errors: `term, estimate, se, <name>`.

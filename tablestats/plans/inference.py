@@ -26,6 +26,13 @@ def airport_effects_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return inference.ols_with_group_intercepts(screened_design(ontime(spark, data_dir), ["Origin"]), "Origin")
 
 
+def delay_drivers_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What carrier, origin, destination and date each add to a delay, beside distance and weekday."""
+    codes = [F.col(c).alias(kind) for kind, c in (("carrier", "UniqueCarrier"), ("origin", "Origin"), ("dest", "Dest"))]
+    date = F.concat_ws("-", "Year", "Month", "DayOfMonth").alias("date")
+    return inference.additive_effects(screened_design(ontime(spark, data_dir), [*codes, date]), ["carrier", "origin", "dest"], "date")
+
+
 def ols_standard_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delay model's coefficients with errors for independent flights and for flights that share their day's luck."""
     days = ["Year", "Month", "DayOfMonth"]

@@ -46,6 +46,54 @@ def test_airport_effects_equal_a_dense_fit(spark, sf_dir, screened):
     assert np.abs(np.bincount(place, residuals)).max() < 1e-4
 
 
+def test_delay_drivers_equal_a_dense_penalised_fit(spark, sf_dir, duck):
+    got = plans.delay_drivers_fit(spark, sf_dir).collect()
+    rows = duck.execute(model.DESIGN_SQL.replace(
+        "FROM ontime", ", UniqueCarrier AS carrier, Origin AS origin, Dest AS dest, concat_ws('-', Year, Month, DayOfMonth) AS date FROM ontime")).fetchnumpy()
+    kinds = ("carrier", "origin", "dest", "date")
+    x, y, names, rest = matrix(rows, DESIGN_TERMS), np.asarray(rows["y"], float), [], {}
+    columns, counts = [], []
+    for kind in kinds:
+        levels, place = np.unique(rows[kind].astype(str), return_inverse=True)
+        rest[kind] = (levels, place)
+        names += [(kind, level) for level in levels]
+        counts += list(np.bincount(place))
+        columns.append(place + sum(len(rest[k][0]) for k in kinds[:len(columns)]))
+    # Normal equations of all terms and levels at once.
+    size = 8 + len(names)
+    a, b = np.zeros((size, size)), np.zeros(size)
+    a[:8, :8], b[:8] = x.T @ x, x.T @ y
+    for c in columns:
+        for i in range(8):
+            np.add.at(a[i], 8 + c, x[:, i])
+        np.add.at(b, 8 + c, y)
+        for d in columns:
+            np.add.at(a, (8 + c, 8 + d), 1)
+    a[8:, :8] = a[:8, 8:].T
+    a[np.arange(8, size), np.arange(8, size)] += 1
+    want = np.linalg.solve(a, b)
+    found = {(r.kind, r.level): r for r in got}
+    assert len(found) == len(got) == size
+    assert [found["term", t].estimate for t in DESIGN_TERMS] == pytest.approx(list(want[:8]), abs=1e-6)
+    assert [found[k].estimate for k in names] == pytest.approx(list(want[8:]), abs=1e-6)
+    assert [found[k].n for k in names] == counts
+    assert {found["term", t].n for t in DESIGN_TERMS} == {len(y)}
+
+
+def test_additive_effects_leave_out_missing_levels_and_refuse_dependent_terms(spark):
+    flights = [(1.0, 2.0, 5.0, "a", "x"), (1.0, 3.0, 7.0, None, "x"), (1.0, 5.0, 1.0, "b", None), (1.0, 4.0, 2.0, "a", "y")]
+    table = spark.createDataFrame(flights, "x0 double, x1 double, y double, f string, g string")
+    found = {(r.kind, r.level): r.estimate for r in inference.additive_effects(table, ["f"], "g", ["x0", "x1"]).collect()}
+    x = np.array([[1, 2, 1, 0, 1, 0], [1, 3, 0, 0, 1, 0], [1, 5, 0, 1, 0, 0], [1, 4, 1, 0, 0, 1]], float)
+    want = np.linalg.solve(x.T @ x + np.diag([0, 0, 1, 1, 1, 1]), x.T @ np.array([5.0, 7.0, 1.0, 2.0]))
+    keys = [("term", "x0"), ("term", "x1"), ("f", "a"), ("f", "b"), ("g", "x"), ("g", "y")]
+    assert set(found) == set(keys)
+    assert [found[k] for k in keys] == pytest.approx(list(want))
+    for broken in (table.limit(0), table.withColumn("x1", F.lit(2.0))):
+        with pytest.raises(SingularDesign):
+            inference.additive_effects(broken, ["f"], "g", ["x0", "x1"])
+
+
 def test_standard_errors_equal_a_direct_computation(spark, sf_dir, screened):
     got = {r.term: r for r in plans.ols_standard_errors(spark, sf_dir).collect()}
     x, y = matrix(screened, DESIGN_TERMS), np.asarray(screened["y"], float)
