@@ -1,11 +1,12 @@
 """Find credentials in text: a trigram index narrows the search, regular expressions verify.
 
 A rule's expression is turned into a Boolean query of the trigrams that every
-match must hold. The index lists, for each trigram that some query asks for, the
-documents that have it; intersecting these lists gives each rule's candidates,
-and only they are searched with the expression. A rule whose matches need no
-particular trigram searches every document. All of it is built-in column
-expressions.
+match must hold. The inverted index has a list for each trigram that some query
+asks for: the texts that hold it, as bitmaps over blocks of text numbers. These
+lists are intersected and united as the queries say, block by block. What is left
+are each rule's candidates, and only they are searched with the expression, where
+they stand: no text is moved. A rule whose matches need no particular trigram
+searches every text. All of it is built-in column expressions.
 """
 
 from __future__ import annotations
@@ -31,8 +32,8 @@ class Rule:
 
 BASE_RULES = (
     Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
-    Rule("access", r"AKIA[A-Z0-9]+", 0, 20),
-    Rule("hex", r"[0-9a-f]+", 0, 24),
+    Rule("access", r"AKIA[A-Z0-9]{16,}"),
+    Rule("hex", r"[0-9a-f]{24,}"),
 )
 #: Credentials with a fixed form of their own.
 KNOWN_FORMS = (
@@ -43,6 +44,11 @@ KNOWN_FORMS = (
 )
 RULES = BASE_RULES + KNOWN_FORMS
 
+#: Text numbers in a block of the index: what one of Spark's bitmaps holds.
+BLOCK_BITS = 15
+#: Blocks of candidates that searches look up, at most. They take 4 KB for each rule with trigrams.
+CANDIDATE_BLOCKS = 1024
+
 
 def _required(items) -> tuple[set[str] | None, list[set[str]]]:
     """What a parsed expression demands of its matches, in lower case.
@@ -114,15 +120,31 @@ def _numbered(spans: Column, rule: int) -> Column:
     return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), F.lit(rule).alias("rule"), s["end"].alias("end")))
 
 
-def _present(clauses: list[list[frozenset[str]]]) -> Column:
-    have = lambda grams: F.size(F.array_intersect("trigrams", F.array(*map(F.lit, sorted(grams))))) == len(grams)
-    result = F.lit(True)
-    for alternatives in clauses:
-        one = F.lit(False)
-        for grams in alternatives:
-            one |= have(grams)
-        result &= one
-    return result
+def inverted_index(documents: DataFrame, trigrams: Sequence[str], number: Column) -> DataFrame:
+    """The texts that hold each trigram, whatever the case: `block, trigram, texts`, a bitmap per block of numbers."""
+    low = documents.select(number.alias("number"), F.lower("text").alias("low"))
+    held = F.array_compact(F.array(*[F.when(F.contains("low", F.lit(t)), F.lit(t)) for t in trigrams]))
+    postings = low.select(F.shiftright("number", BLOCK_BITS).alias("block"), (F.col("number") % (1 << BLOCK_BITS)).alias("at"), F.explode(held).alias("trigram"))
+    # All lists of a block meet in one task, so that the queries need no further shuffle.
+    return postings.repartition("block").groupBy("block", "trigram").agg(F.bitmap_construct_agg("at").alias("texts"))
+
+
+def candidates(index: DataFrame, queries: dict[str, list[list[frozenset[str]]]]) -> DataFrame:
+    """The texts that fulfil each query, as `block, kind, texts`: lists are intersected for each alternative, united for each clause, and clauses intersected."""
+    terms = [(kind, len(clauses), c, a, len(grams), gram) for kind, clauses in queries.items()
+             for c, alternatives in enumerate(clauses) for a, grams in enumerate(alternatives) for gram in sorted(grams)]
+    asked = index.sparkSession.createDataFrame(terms, "kind string, clauses int, clause int, alternative int, grams int, trigram string")
+    whole = lambda rows, keys, size: (rows.groupBy("block", *keys, size).agg(F.bitmap_and_agg("texts").alias("texts"), F.count("*").alias("lists"))
+                                      .where(F.col("lists") == F.col(size)).drop("lists", size))
+    alternatives = whole(index.join(F.broadcast(asked), "trigram"), ["kind", "clauses", "clause", "alternative"], "grams")
+    clauses = alternatives.groupBy("block", "kind", "clauses", "clause").agg(F.bitmap_or_agg("texts").alias("texts"))
+    return whole(clauses, ["kind"], "clauses")
+
+
+def _has(texts: Column, at: Column) -> Column:
+    """Whether a bitmap has a bit set; no bitmap has none."""
+    byte = F.conv(F.hex(F.substring(texts, F.shiftright(at, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return F.coalesce(F.getbit(byte, (at % 8).cast("int")) == 1, F.lit(False))
 
 
 def find_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -131,24 +153,27 @@ def find_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFra
     Offsets count characters from 0 and exclude the end. Spans are ordered by
     start, then by the order of `rules`. Spans of different kinds may overlap.
     Every row comes back with all its columns; a null or empty text has no spans.
+
+    Texts are numbered by a hash, with four numbers or more for each document. Texts that share a
+    number are candidates together, which costs a search and changes no result. The candidates
+    are sent to all tasks, folded into `CANDIDATE_BLOCKS` blocks if there are more.
     """
-    queries = {r.kind: trigram_query(r.pattern) for r in rules}
+    queries = {r.kind: q for r in rules if (q := trigram_query(r.pattern))}
     grams = sorted({g for clauses in queries.values() for a in clauses for s in a for g in s})
-    key = F.xxhash64("doc_id", "text")
-    low = F.lower("text")
-    postings = documents.select(key.alias("_of"), F.explode(F.array_compact(F.array(
-        *[F.when(F.contains(low, F.lit(g)), F.lit(g)) for g in grams]))).alias("trigram"))
-    candidates = (postings.groupBy("_of").agg(F.collect_set("trigram").alias("trigrams"))
-                  .select("_of", F.array_compact(F.array(*[F.when(_present(q), F.lit(k)) for k, q in queries.items() if q])).alias("_kinds"))
-                  .where(F.size("_kinds") > 0))
+    bits = max(BLOCK_BITS, (4 * documents.count()).bit_length())
+    number = F.xxhash64("text").bitwiseAND(F.lit((1 << bits) - 1))
+    block = lambda of: of % CANDIDATE_BLOCKS
+    marks = (candidates(inverted_index(documents, grams, number), queries)
+             .groupBy(block(F.col("block")).alias("_block"), "kind").agg(F.bitmap_or_agg("texts").alias("texts"))
+             .groupBy("_block").agg(F.map_from_entries(F.collect_list(F.struct("kind", "texts"))).alias("_candidates")))
     found = []
     for at, rule in enumerate(rules):
         spans = _numbered(_spans(F.col("text"), rule), at)
-        if queries[rule.kind]:
-            spans = F.when(F.array_contains("_kinds", rule.kind), spans)
+        if rule.kind in queries:
+            spans = F.when(_has(F.col("_candidates")[rule.kind], number % (1 << BLOCK_BITS)), spans)
         found.append(F.coalesce(spans, F.array().cast("array<struct<start:int,rule:int,end:int>>")))
     kinds = F.array(*[F.lit(r.kind) for r in rules])
-    return (documents.withColumn("_key", key).join(candidates, F.col("_key") == F.col("_of"), "left")
+    return (documents.join(F.broadcast(marks), block(F.shiftright(number, BLOCK_BITS)) == F.col("_block"), "left")
             .withColumn("spans", F.transform(F.array_sort(F.concat(*found)), lambda s: F.struct(
                 F.element_at(kinds, s["rule"] + 1).alias("kind"), s["start"].alias("start"), s["end"].alias("end"))))
             .select(*[documents[c] for c in documents.columns if c != "spans"], "spans"))
