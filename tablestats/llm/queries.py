@@ -25,7 +25,7 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.coalesce(_remainder(5) == 0, F.lit(False))
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
-    classifier = toxicity.fit(documents.where(~held_out).join(labels, "doc_id"))
+    classifier = toxicity.fit(documents.where(~held_out), labels)
     return toxicity.score(documents, classifier).select(
         "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
 

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablestats.llm.hashing import slices
+from tablestats.llm.tables import stored
 
 WINDOW = 256
 ORDINARY_BYTES, TOXIC_BYTES = 96 << 10, 4 << 10
@@ -122,21 +123,26 @@ class CompressionClassifier:
         return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
 
-def fit(labelled: DataFrame, toxic: int = SAMPLE_TOXIC, ordinary: int = SAMPLE_ORDINARY) -> CompressionClassifier:
-    """Learn from `text, toxic` (1 or 0), taking about as many different texts of either kind as asked.
+def fit(documents: DataFrame, labels: DataFrame, toxic: int = SAMPLE_TOXIC, ordinary: int = SAMPLE_ORDINARY,
+        longest: int = SAMPLE_LENGTH) -> CompressionClassifier:
+    """Learn from `documents` (`doc_id, text`) and their `labels` (`doc_id, toxic`, which is 1 or 0).
 
-    Rows without text or label are left out. Without toxic rows every text scores near 0.
+    Takes about as many different texts of either kind as asked, drawn from all that have at most
+    `longest` characters. Rows without text or label are left out. Without toxic rows every text
+    scores near 0. Texts are drawn by their hashes, so only the drawn ones are moved.
     """
-    rows = labelled.where("toxic in (0, 1) and text != ''").where(F.length("text") <= SAMPLE_LENGTH).select("text", "toxic", F.xxhash64("text").alias("hash"))
-    counts = {r.toxic: r["count"] for r in rows.select("toxic", "hash").distinct().groupBy("toxic").count().collect()}
+    hashed = (documents.where(F.col("text") != "").where(F.length("text") <= longest)
+              .select("doc_id", F.xxhash64("text").alias("hash"), "text"))
+    known = stored(hashed.select("doc_id", "hash").join(labels.where("toxic in (0, 1)").select("doc_id", "toxic"), "doc_id")
+                   .groupBy("toxic", "hash").agg(F.min("doc_id").alias("doc_id")), "labelled")
     wanted = {1: toxic, 0: ordinary}
-    draw = F.pmod("hash", F.lit(1_000_000))
-    share = {k: 1_000_000 * wanted[k] // n + 1 for k, n in counts.items()}
     chosen = F.lit(False)
-    for k, s in share.items():
-        chosen |= (F.col("toxic") == k) & (draw < min(s, 1_000_000))
+    for row in known.groupBy("toxic").count().collect():
+        share = min(1_000_000 * wanted[row.toxic] // row["count"] + 1, 1_000_000)
+        chosen |= (F.col("toxic") == row.toxic) & (F.pmod("hash", F.lit(1_000_000)) < share)
     texts = {0: set(), 1: set()}
-    for row in rows.where(chosen).dropDuplicates(["toxic", "hash"]).toLocalIterator():
+    drawn = hashed.join(F.broadcast(known.where(chosen)), ["doc_id", "hash"]).dropDuplicates(["toxic", "hash"])
+    for row in drawn.select("toxic", "text").toLocalIterator():
         texts[row.toxic].add(row.text.encode())
     return CompressionClassifier(sorted(texts[1]), sorted(texts[0]))
 
