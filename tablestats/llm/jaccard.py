@@ -8,9 +8,10 @@ shingles that come before it, which one added or removed shingle changes by at
 most one: the triangle inequality. So two documents as near as the threshold
 asks meet in the region of a pivot that lies within the first quarter of both
 (for a threshold of three quarters), and only these boundary regions get a copy
-of the document's number.
+of the document's number. A little further on they must have met in several
+regions, which texts that only share a phrase never do.
 
-Regions that share documents form a neighbourhood, and no link leaves it. Large
+Documents that meet often enough form a neighbourhood, and no link leaves it. Large
 neighbourhoods are cut into blocks that are joined by themselves, together with
 some documents common to all blocks; then only documents outside the largest
 component so formed are joined with the other blocks. All comparisons are exact
@@ -39,6 +40,10 @@ COUNTED_TOGETHER = 4 << 20
 FREQUENT = 700_000
 BLOCK = 256
 COMMON = 16
+#: Linked documents have to meet once, and once more for so many shingles of the smaller one.
+MEET_EVERY = 16
+#: Most documents of a region that are taken in pairs; those of a larger region are taken as a chain.
+PAIRED = 8
 
 
 def set_number(shingles: np.ndarray) -> int:
@@ -203,6 +208,38 @@ def _join_blocks(members: DataFrame, parts: DataFrame, similarity: tuple[int, in
     return connected_components(parts.select(F.col("node").alias("a"), F.col("component").alias("b")).union(across))
 
 
+def _neighbourhoods(described: DataFrame, similarity: tuple[int, int]) -> DataFrame:
+    """Sets that may be linked, directly or through others: `node, area`.
+
+    Takes `node, n, meet, pivots`. Two linked sets have at least `meet` pivots in common,
+    by the number of the smaller set. If one of those has a large region, its chain connects
+    them; otherwise they are counted as a pair in `meet` small regions.
+    """
+    part, whole = similarity
+    # The smaller of two linked sets has their common pivots even earlier.
+    nearer = F.col("n") - F.ceil(F.col("n") * 2 * part / (part + whole)) + F.col("meet")
+    copies = described.where("pivots is not null").select("node", "n", "meet", nearer.alias("nearer"), F.posexplode("pivots").alias("at", "pivot"))
+    copies = copies.select("pivot", "node", F.col("n").cast("int").alias("n"), F.when(F.col("at") < F.col("nearer"), F.col("meet")).alias("near"))
+    region = Window.partitionBy("pivot").orderBy("n", "node")
+    # Equal sets of several tasks count once, and most pivots belong to one set alone.
+    members = (copies.withColumns({"before": F.lag("node").over(region), "after": F.lead("node").over(region)})
+               .where("(before is null and after is not null) or before != node"))
+    # In ascending order of size, a set can only be linked with earlier ones if one of those near the pivot is large enough.
+    earlier = region.rowsBetween(Window.unboundedPreceding, -1)
+    members = members.withColumns({
+        "members": F.count("*").over(Window.partitionBy("pivot")), "before": F.lag("node").over(region),
+        "largest": F.max(F.when(F.col("near").isNotNull(), F.col("n"))).over(earlier),
+        "others": F.collect_list(F.struct("node", "n", "near")).over(region.rowsBetween(1 - PAIRED, -1))})
+    members = members.where(F.col("largest") * whole >= F.col("n") * part)
+    single = F.array(F.struct(F.col("before").alias("node"), F.col("n"), F.lit(None).cast("int").alias("near")))
+    met = (members.select("node", "n", (F.col("members") > PAIRED).alias("chain"),
+                          F.explode(F.when(F.col("members") > PAIRED, single).otherwise(F.col("others"))).alias("other"))
+           .where(F.col("chain") | (F.col("other.near").isNotNull() & (F.col("other.n") * whole >= F.col("n") * part)))
+           .groupBy(F.col("node").alias("a"), F.col("other.node").alias("b"))
+           .agg(F.count("*").alias("times"), F.max("other.near").alias("meet"), F.max("chain").alias("chain")))
+    return connected_components(met.where("chain or times >= meet").select("a", "b")).select("node", F.col("component").alias("area"))
+
+
 def row_key() -> Column:
     """A number for each pair of `doc_id` and `text`, never null."""
     return F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -221,37 +258,28 @@ def _grouped(documents: DataFrame, similarity: tuple[int, int], block: int) -> t
         hot, counts = frequent.value["shingles"], frequent.value["counts"]
         seen: set[int] = set()
         for batch in slices(batches, "text"):
-            node, size, pivots = [], [], []
+            node, size, meet, pivots = [], [], [], []
             for s in shingle_sets(words(batch.column("text"), fold_case=True), SHINGLE_WORDS):
                 number = set_number(s) if len(s) else None
                 node.append(number)
                 size.append(len(s))
+                meet.append(min(1 + len(s) // MEET_EVERY, -(-2 * part * len(s) // (part + whole))))
                 if number is None or number in seen:
                     pivots.append(None)
                     continue
                 seen.add(number)
-                window = len(s) - -(-part * len(s) // whole) + 1
+                window = len(s) - -(-part * len(s) // whole) + meet[-1]
                 if len(hot):
                     place = np.minimum(np.searchsorted(hot, s), len(hot) - 1)
                     rank = np.where(hot[place] == s, counts[place], 0)
                     s = s[np.argsort(rank, kind="stable")] if rank.any() else s
                 pivots.append(s[:window].view(np.int64))
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "key": batch.column("key"), "node": pa.array(node, pa.int64()),
-                                   "n": pa.array(size, pa.int64()), "pivots": pa.array(pivots, pa.list_(pa.int64()))})
-
-    described = stored(texts.mapInArrow(describe, "doc_id long, key long, node long, n long, pivots array<long>"), "shingle-sets")
+                                   "n": pa.array(size, pa.int64()), "meet": pa.array(meet, pa.int32()), "pivots": pa.array(pivots, pa.list_(pa.int64()))})
 
-    # The smaller of two linked sets has their first common pivot even earlier.
-    nearer = F.col("n") - F.ceil(F.col("n") * 2 * part / (part + whole)) + 1
-    copies = described.where("pivots is not null").select("node", "n", nearer.alias("nearer"), F.posexplode("pivots").alias("at", "pivot"))
-    copies = copies.select("pivot", "node", F.col("n").cast("int").alias("n"), F.when(F.col("at") < F.col("nearer"), F.col("n").cast("int")).alias("near"))
-    # In ascending order of size, a set can only be linked with earlier ones if one of those near the pivot is large enough.
-    region = Window.partitionBy("pivot").orderBy("n", "node")
-    largest = F.max("near").over(region.rowsBetween(Window.unboundedPreceding, -1))
-    edges = (copies.select("node", F.lag("node").over(region).alias("before"), (largest * whole >= F.col("n") * part).alias("meets"))
-             .where("meets and node != before").select(F.col("node").alias("a"), F.col("before").alias("b")))
-    near = connected_components(edges).select("node", F.col("component").alias("area"))
+    described = stored(texts.mapInArrow(describe, "doc_id long, key long, node long, n long, meet int, pivots array<long>"), "shingle-sets")
 
+    near = _neighbourhoods(described, similarity)
     nodes = described.where("node is not null").groupBy("node").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "key")).alias("lowest"))
     areas = near.groupBy("area").agg(F.count("*").alias("members"))
     wanted = nodes.join(near, "node").join(areas, "area").select(
