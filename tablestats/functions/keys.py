@@ -21,6 +21,17 @@ def composite_key(cols, sep: str = "-", missing: str = MISSING_TOKEN) -> Column:
     return F.concat_ws(sep, *parts)
 
 
+def row_fingerprint(columns) -> Column:
+    """SHA-256 of a row's values, nulls included, as the key that identifies an exact repeat.
+
+    Remembering 32 bytes per distinct row instead of the row keeps the
+    state of a deduplication small; JSON keeps field names, so a null can never be
+    mistaken for a value.
+    """
+    options = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC", "ignoreNullFields": "true"}
+    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns]), options), 256))
+
+
 def clean_code(col: str) -> Column:
     """An airport code without surrounding spaces and with a-z as capitals; other characters stay."""
     return F.translate(F.trim(col), "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")

@@ -162,9 +162,12 @@ def ols_by(design: DataFrame, keys: Sequence[str], terms: Sequence[str] = DESIGN
     on its own row of sums, in parallel.
     """
     size = len(terms) + 1
-    cols = tuple(terms) + (response,)
-    wide = gram_sums(design, cols, keys)
     key_fields = [wide.schema[k] for k in keys]
+    return ols_from_sums(gram_sums(design, tuple(terms) + (response,), keys), keys, terms)
+
+
+def ols_from_sums(wide: DataFrame, keys: Sequence[str], terms: Sequence[str] = DESIGN_TERMS) -> DataFrame:
+    """The fit of every row of sums, as `ols_by` returns it."""
     schema = T.StructType(key_fields + [T.StructField("term", T.StringType()),
                                         T.StructField("n", T.LongType()),
                                         T.StructField("estimate", T.DoubleType())])

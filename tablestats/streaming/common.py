@@ -7,13 +7,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from tablestats.sources.text import lines_with_position
 
 BATCH_COLUMN = "batch"
 # Files are never skipped for being old: a year's late file may land years later.
 MAX_FILE_AGE = "36500d"
+# Every micro-batch has costs of its own, so their number follows the size of what landed, not the number of files.
+BATCH_BYTES = 4 << 30
 
 
 @dataclass(frozen=True)
@@ -29,6 +31,14 @@ class StreamFolders:
         return cls(f"{root}/checkpoint", f"{root}/output")
 
 
+def file_reader(spark: SparkSession, files_per_trigger: int | None = None) -> DataStreamReader:
+    """A reader of landing files, whose micro-batches take so many files, or else files of `BATCH_BYTES` in all."""
+    reader = spark.readStream.option("recursiveFileLookup", "true").option("maxFileAge", MAX_FILE_AGE)
+    if files_per_trigger:
+        return reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES)
+
+
 def landed_line_stream(spark: SparkSession, landing: str,
                        files_per_trigger: int | None = None) -> DataFrame:
     """Lines of the text files landing under `landing`, oldest file first.
@@ -37,10 +47,7 @@ def landed_line_stream(spark: SparkSession, landing: str,
     `arrived_at` (file modification time) and `value`. A file is always read
     whole within one micro-batch.
     """
-    reader = (spark.readStream.format("text").option("lineSep", "\n")
-              .option("recursiveFileLookup", "true").option("maxFileAge", MAX_FILE_AGE))
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    reader = file_reader(spark, files_per_trigger).format("text").option("lineSep", "\n")
     return lines_with_position(reader.load(landing), landing, with_row=False)
 
 

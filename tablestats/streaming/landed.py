@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablestats.functions.design import DESIGN_TERMS, design_columns, screen_condition
+from tablestats.functions.design import design_columns, screen_condition
 from tablestats.functions.keys import route_key_from_text
 from tablestats.functions.lines import field_at
 from tablestats.operators import clean, regression
-from tablestats.operators.normal_equations import SingularDesign, solve_least_squares
 from tablestats.schema import FLIGHT_FIELDS, position
 from tablestats.streaming.common import (
     BATCH_COLUMN,
@@ -127,44 +126,45 @@ def _weighted_median(kind: str):
 
 
 def ols_refit_stream(spark: SparkSession, landing: str, out_dir: str,
-                     files_per_trigger: int | None = 1) -> None:
-    """Keep the regression's sums up to date and refit after every micro-batch.
+                     files_per_trigger: int | None = None) -> None:
+    """Keep the regression's sums up to date and refit after every landed file.
 
-    The sums are a stateful global aggregate; each batch writes the current
-    sums and the coefficients solved from them (null while the design is
-    still singular) under its batch id.
+    A micro-batch may take many files. It writes the sums of each under its batch id,
+    adds them up in the order of arrival, and writes the coefficients solved after
+    each file (null while the design is still singular).
     """
     folders = StreamFolders.under(out_dir)
-    typed = clean.parse_lines(landed_line_stream(spark, landing, files_per_trigger))
-    design = typed.where(screen_condition()).select(*design_columns())
-    sums = regression.gram_sums(design)
-    size = len(DESIGN_TERMS) + 1
+    file = ["arrived_at", "file_name"]
 
     def refit(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.collect()
-        if not rows:
-            return
-        row = rows[0].asDict()
-        xtx, xty, n = regression.system_from_sums(row, size)
-        try:
-            beta = [float(b) for b in solve_least_squares(xtx, xty, n)]
-        except SingularDesign:
-            beta = [None] * len(DESIGN_TERMS)
-        fit = spark.createDataFrame(
-            [(t, b, n) for t, b in zip(DESIGN_TERMS, beta)], "term string, estimate double, n long")
-        write_batch(fit, f"{folders.output}/fits", batch_id)
-
-    writer = sums.writeStream.outputMode("complete").foreachBatch(refit)
-    run_available(writer, folders.checkpoint)
+        typed = clean.parse_lines(batch, keep=file).where(screen_condition())
+        sums = regression.gram_sums(typed.select(*file, *design_columns()), keys=file)
+        names = [c for c in sums.columns if c not in file]
+        # A file without usable rows is followed by a refit, too.
+        files = batch.select(*file).distinct().withColumn("files", F.lit(1))
+        write_batch(files.join(sums, file, "left").na.fill(0), f"{folders.output}/sums", batch_id)
+
+        stored = read_batches(spark, f"{folders.output}/sums")
+        totals = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ["files", *names]]
+        before = stored.where(F.col(BATCH_COLUMN) < batch_id).agg(*totals)
+        here = stored.where(F.col(BATCH_COLUMN) == batch_id).drop(BATCH_COLUMN)
+        # One row for each file, after one for all earlier batches.
+        so_far = Window.orderBy(F.col("arrived_at").asc_nulls_first(), "file_name").rowsBetween(Window.unboundedPreceding, 0)
+        running = (before.unionByName(here, allowMissingColumns=True)
+                   .select("file_name", *[F.sum(c).over(so_far).alias(c) for c in ["files", *names]]).where("file_name is not null"))
+        write_batch(regression.ols_from_sums(running, ["files", "file_name"]), f"{folders.output}/fits", batch_id)
+
+    stream = landed_line_stream(spark, landing, files_per_trigger)
+    run_available(stream.writeStream.foreachBatch(refit), folders.checkpoint)
 
 
 def refits(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Every refit so far: `batch, term, estimate, n`."""
+    """Every refit so far: `batch, files, file_name, term, n, estimate`, where `files` had landed up to `file_name`."""
     return read_batches(spark, f"{StreamFolders.under(out_dir).output}/fits")
 
 
 def current_fit(spark: SparkSession, out_dir: str) -> DataFrame:
     """The coefficients of the latest refit."""
     fits = refits(spark, out_dir)
-    last = fits.agg(F.max(BATCH_COLUMN)).scalar()
-    return fits.where(F.col(BATCH_COLUMN) == last).select("term", "estimate")
+    last = fits.agg(F.max("files")).scalar()
+    return fits.where(F.col("files") == last).select("term", "estimate")

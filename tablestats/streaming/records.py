@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablestats.functions.keys import row_fingerprint
 from tablestats.schema import ontime_schema
 from tablestats.streaming.common import (
-    MAX_FILE_AGE,
     StreamFolders,
+    file_reader,
     latest_per_key,
     run_available,
     write_batch,
@@ -25,22 +26,7 @@ from tablestats.streaming.common import (
 def record_stream(spark: SparkSession, source: str, schema: StructType | None = None,
                   files_per_trigger: int | None = None) -> DataFrame:
     """Typed flight rows appended as Parquet files under `source`."""
-    reader = (spark.readStream.schema(schema or ontime_schema())
-              .option("recursiveFileLookup", "true").option("maxFileAge", MAX_FILE_AGE))
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(source)
-
-
-def row_fingerprint(columns) -> F.Column:
-    """SHA-256 of a row's values, nulls included, as the key that identifies an exact repeat.
-
-    Remembering 32 bytes per distinct row instead of the row keeps the
-    deduplication state small; JSON keeps field names, so a null can never be
-    mistaken for a value.
-    """
-    options = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC", "ignoreNullFields": "true"}
-    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns]), options), 256))
+    return file_reader(spark, files_per_trigger).schema(schema or ontime_schema()).parquet(source)
 
 
 def dedup_stream(spark: SparkSession, source: str, out_dir: str,

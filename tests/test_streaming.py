@@ -46,3 +46,23 @@ def test_ingest_and_counts_resume(spark):
     assert quarantine == {("y1987/a.csv", 3, "field_count"), ("y1987/b.csv", 2, "blank")}
     counts = {r.Origin: r.n for r in landed.current_origin_counts(spark, out_counts).collect()}
     assert counts == {"SFO": 3, "ATL": 1, "sfo": 1}
+
+
+def test_refit_after_each_file_of_a_batch(spark):
+    """One batch takes all files, and each is still followed by its own refit, also after a restart."""
+    landing, out = tempfile.mkdtemp(prefix="run-landing-"), tempfile.mkdtemp(prefix="run-refit-")
+    # Made-up flights: the delay is 10 minutes and 2 for every day after Monday.
+    week = [_line("SFO", 10 + 2 * (d - 1) + x, d, 1000 * x) for d in range(1, 8) for x in (1, 2)]
+    _land(landing, "a.csv", week[:5], 1000)
+    _land(landing, "b.csv", week[5:], 2000)
+    _land(landing, "c.csv", ["bad,line"], 3000)
+    landed.ols_refit_stream(spark, landing, out)
+    fits = landed.refits(spark, out).where("term = 'x7'")
+    assert [(r.files, r.file_name, r.n, r.estimate is None) for r in fits.orderBy("files").collect()] == [
+        (1, "a.csv", 5, True), (2, "b.csv", 14, False), (3, "c.csv", 14, False)]
+    assert {r.batch for r in fits.collect()} == {0}
+    _land(landing, "d.csv", [_line("SFO", 25, 7, 3000)], 4000)
+    landed.ols_refit_stream(spark, landing, out)
+    assert landed.refits(spark, out).where("files = 4").first().n == 15
+    assert {r.term: round(r.estimate, 6) for r in landed.current_fit(spark, out).collect()} == {
+        "x0": 10, "x1": 1, "x2": 2, "x3": 4, "x4": 6, "x5": 8, "x6": 10, "x7": 12}
