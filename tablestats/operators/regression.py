@@ -43,10 +43,14 @@ def _pairs(size: int):
 
 
 def gram_sums(design: DataFrame, cols: Sequence[str] = Z_COLUMNS,
-              keys: Sequence[str] = ()) -> DataFrame:
-    """One row (per key) with `n` and every upper-triangle sum `s_i_j` of z_i * z_j."""
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.sum(F.col(cols[i]) * F.col(cols[j])).alias(f"s_{i}_{j}")
+              keys: Sequence[str] = (), weight: str | None = None) -> DataFrame:
+    """One row (per key) with `n` and every upper-triangle sum `s_i_j` of z_i * z_j.
+
+    With `weight`, each row counts as so many equal ones.
+    """
+    times = F.lit(1) if weight is None else F.col(weight)
+    aggs = [F.coalesce(F.sum(times), F.lit(0)).alias("n") if weight else F.count(times).alias("n")]
+    aggs += [F.sum(F.col(cols[i]) * F.col(cols[j]) * times if weight else F.col(cols[i]) * F.col(cols[j])).alias(f"s_{i}_{j}")
              for i, j in _pairs(len(cols))]
     return design.groupBy(*keys).agg(*aggs) if keys else design.agg(*aggs)
 
@@ -161,13 +165,13 @@ def ols_by(design: DataFrame, keys: Sequence[str], terms: Sequence[str] = DESIGN
     The sums are grouped (and combined map-side); each group's solve then runs
     on its own row of sums, in parallel.
     """
-    size = len(terms) + 1
-    key_fields = [wide.schema[k] for k in keys]
     return ols_from_sums(gram_sums(design, tuple(terms) + (response,), keys), keys, terms)
 
 
 def ols_from_sums(wide: DataFrame, keys: Sequence[str], terms: Sequence[str] = DESIGN_TERMS) -> DataFrame:
     """The fit of every row of sums, as `ols_by` returns it."""
+    size = len(terms) + 1
+    key_fields = [wide.schema[k] for k in keys]
     schema = T.StructType(key_fields + [T.StructField("term", T.StringType()),
                                         T.StructField("n", T.LongType()),
                                         T.StructField("estimate", T.DoubleType())])
@@ -244,7 +248,7 @@ def coordinate_descent(design: DataFrame, tol: float = 1e-3, max_sweeps: int = 1
 
     `mode="gram"` (default) scans the data once for the cross products and runs
     the sweeps on them, which gives the same iterates as rescanning. `mode="scan"`
-    rescans the cached design in every sweep, once for each `block` of coordinates, and
+    rescans the cached design, with equal rows combined, in every sweep, once for each `block` of coordinates, and
     again gives the same iterates. It is for designs too wide for all their cross products:
     only those within a block are ever summed.
     """
@@ -261,8 +265,16 @@ def descent_trace(design: DataFrame, tol: float = 1e-3, max_sweeps: int = 11,
     return _descent(design, tol, max_sweeps, True, terms, response)
 
 
+def combined(design: DataFrame, terms: Sequence[str], response: str = RESPONSE) -> DataFrame:
+    """One row for all rows with equal predictors: `terms`, the sum of `response`, and their number `rows_`.
+
+    Least squares need no more, and flights on one route share most predictors.
+    """
+    return design.groupBy(*terms).agg(F.sum(response).alias(response), F.count(F.lit(1)).alias("rows_"))
+
+
 def _scores(beta: dict[str, float], some: Sequence[str], response: str):
-    """Sums of the predictors `some` times the residual at `beta`; one row each from every task.
+    """Sums of the predictors `some` times the residual at `beta`, of combined rows; one row each from every task.
 
     The coefficients travel with the function, so no scan needs code of its own.
     """
@@ -273,7 +285,8 @@ def _scores(beta: dict[str, float], some: Sequence[str], response: str):
         total = np.zeros(len(wanted))
         for batch in batches:
             x = np.column_stack([batch.column(c).to_numpy(zero_copy_only=False) for c in terms]).astype(float)
-            residual = batch.column(response).to_numpy(zero_copy_only=False).astype(float) - x @ values
+            y, n = (batch.column(c).to_numpy(zero_copy_only=False).astype(float) for c in (response, "rows_"))
+            residual = y - n * (x @ values)
             total += x[:, wanted].T @ residual
         yield pa.record_batch([pa.array(range(len(wanted)), pa.int32()), pa.array(total)], ["k", "value"])
 
@@ -286,10 +299,10 @@ def _descent_by_scans(design: DataFrame, tol: float, max_sweeps: int,
     blocks = [list(terms[at: at + block]) for at in range(0, len(terms), block)]
     beta = {t: 0.0 for t in terms}
     sweep, change = 0, float("inf")
-    with cached(design.select(*terms, response)) as rows:
+    with cached(combined(design, terms, response)) as rows:
         within = []
         for some in blocks:
-            sums = gram_sums(rows, some).first().asDict()
+            sums = gram_sums(rows, some, weight="rows_").first().asDict()
             within.append(unpack_gram(sums, len(some)))
             if not sums["n"]:
                 raise SingularDesign("no rows to fit")

@@ -109,3 +109,10 @@ def test_wide_descent_equals_direct_sweeps(spark, duck, sf_dir):
         for p in range(len(b)):
             beta[p] += (b[p] - g[p] @ beta) / g[p, p]
     assert [r["estimate"] for r in got] == pytest.approx(list(beta), rel=1e-7, abs=1e-7)
+
+
+def test_equal_design_rows_are_combined(spark):
+    """The descent keeps one row for equal predictors, however many flights have them."""
+    rows = spark.createDataFrame([(1.0, 2.0, 5.0), (1.0, 2.0, 7.0), (1.0, 3.0, 1.0)], "a double, b double, y double")
+    got = model.regression.combined(rows, ["a", "b"]).collect()
+    assert sorted((r.a, r.b, r.y, r.rows_) for r in got) == [(1.0, 2.0, 12.0, 2), (1.0, 3.0, 1.0, 1)]
