@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablestats.functions.keys import row_fingerprint
 from tablestats.sources.paths import scratch_path
 
 
@@ -171,9 +172,11 @@ def repeated_rows_by(df: DataFrame, key: str) -> DataFrame:
 
     Copies are first collapsed by a distinct aggregate that combines map-side,
     so a row copied many times costs one partial row per task; the per-key step
-    is algebraic too.
+    is algebraic too. Rows are told apart by fingerprints of 32 bytes, so tasks
+    need no memory for whole rows.
     """
-    distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    rows = df.select(key, row_fingerprint(df.columns).alias("_fingerprint"))
+    distinct = rows.groupBy(key, "_fingerprint").agg(F.count(F.lit(1)).alias("_copies"))
     per_key = distinct.groupBy(key).agg(F.sum("_copies").alias("rows"),
                                          F.count(F.lit(1)).alias("distinct_rows"))
     return per_key.withColumn("repeated_rows", F.col("rows") - F.col("distinct_rows"))

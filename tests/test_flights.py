@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from tablestats.operators import summaries
 from tablestats.plans import flights
 from tests.conftest import assert_same_rows
 
@@ -50,3 +51,12 @@ CASES = [
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_matches_sql(spark, duck, sf_dir, query, sql):
     assert_same_rows(query(spark, sf_dir), duck, sql)
+
+
+def test_repeats_are_counted_without_whole_rows(spark):
+    """Tasks keep a fingerprint of each row, and nulls in different columns stay different."""
+    rows = spark.createDataFrame([("f", None, "x"), ("f", "x", None), ("f", "x", None), (None, None, None), (None, None, None)], "file string, a string, b string")
+    got = summaries.repeated_rows_by(rows, "file")
+    assert {tuple(r) for r in got.collect()} == {("f", 3, 2, 1), (None, 2, 1, 1)}
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [file" in plan and not any(f", {c}#" in line for line in plan.splitlines() if "Aggregate" in line for c in "ab")
