@@ -21,16 +21,17 @@ never with the number of pairs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablestats.llm.components import connected_components
 from tablestats.llm.hashing import mix, shingle_sets, slices, words
-from tablestats.llm.tables import maybe_among, stored
+from tablestats.llm.tables import maybe_among, partitions, stored
 
 SHINGLE_WORDS = 5
 #: Least similarity of linked documents, as a fraction.
@@ -44,6 +45,10 @@ COMMON = 16
 MEET_EVERY = 16
 #: Most documents of a region that are taken in pairs; those of a larger region are taken as a chain.
 PAIRED = 8
+#: Shingles of all sets for which one more bucket of pivots is made; about a third of them are pivots.
+BUCKET_SHINGLES = 8 << 20
+#: Bits of a set's number that go along with its pivots.
+SET_BITS = 48
 
 
 def set_number(shingles: np.ndarray) -> int:
@@ -173,17 +178,21 @@ def _without_loners(members: DataFrame, similarity: tuple[int, int]) -> DataFram
     """
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            sets = [s.view(np.int64) for s in shingle_sets(words(batch.column("text"), fold_case=True), SHINGLE_WORDS)]
-            yield pa.record_batch({"area": batch.column("area"), "node": batch.column("node"), "n": pa.array([len(s) for s in sets], pa.int32()),
-                                   "shingles": pa.array(sets, pa.list_(pa.int64()))})
+            areas = batch.column("area").to_numpy().view(np.uint64)
+            sets = [mix(s ^ area).view(np.int64) for s, area in zip(shingle_sets(words(batch.column("text"), fold_case=True), SHINGLE_WORDS), areas)]
+            yield pa.record_batch({"node": batch.column("node"), "n": batch.column("n"), "meet": pa.array(np.zeros(len(sets), np.int32)),
+                                   "pivots": pa.array(sets, pa.list_(pa.int64()))})
+
+    def held(table: pa.Table) -> pa.Table:
+        sets, times = np.unique(_common_pivots(table).column("set").to_numpy(), return_counts=True)
+        return pa.table({"set": sets, "times": times.astype(np.int64)})
 
     part, whole = similarity
-    own = (members.select("area", "node", "text").mapInArrow(shingles, "area long, node long, n int, shingles array<long>")
-           .select("area", "node", "n", F.explode("shingles").alias("shingle"))
-           .groupBy("area", "shingle").agg(F.min("node").alias("node"), F.max("node").alias("other"), F.max("n").alias("n")).where("node = other")
-           .groupBy("node").agg(F.count("*").alias("own"), F.max("n").alias("n")))
-    loners = own.where(F.col("own") > F.col("n") - F.ceil(F.col("n") * part / whole)).select(F.col("node").alias("loner"))
-    return members.join(loners, F.col("node") == F.col("loner"), "left_anti")
+    buckets = partitions(members) + (members.agg(F.sum("n")).first()[0] or 0) * whole // BUCKET_SHINGLES
+    common = (_packed(members.select("area", "node", "n", "text"), similarity, buckets, shingles)
+              .groupBy("bucket").applyInArrow(held, "set long, times long").groupBy("set").agg(F.sum("times").alias("times")))
+    kept = members.select("node", "n").join(common, _is_set("set")).where(F.col("times") * whole >= F.col("n") * part)
+    return members.join(kept.select("node"), "node", "left_semi")
 
 
 def _join_blocks(members: DataFrame, parts: DataFrame, similarity: tuple[int, int], block: int) -> DataFrame:
@@ -208,22 +217,75 @@ def _join_blocks(members: DataFrame, parts: DataFrame, similarity: tuple[int, in
     return connected_components(parts.select(F.col("node").alias("a"), F.col("component").alias("b")).union(across))
 
 
-def _neighbourhoods(described: DataFrame, similarity: tuple[int, int]) -> DataFrame:
+def _packed(rows: DataFrame, similarity: tuple[int, int], buckets: int, choose: Callable = iter) -> DataFrame:
+    """Deal the pivots that `choose` makes of the rows out to buckets, in long rows of ten bytes a pivot."""
+    part, whole = similarity
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in choose(batches):
+            lengths = pc.list_value_length(batch.column("pivots")).to_numpy(zero_copy_only=False)
+            pivots = batch.column("pivots").flatten().to_numpy().view(np.uint64)
+            if not len(pivots):
+                continue
+            n, meet = (batch.column(c).to_numpy().astype(np.int64) for c in ("n", "meet"))
+            # The smaller of two linked sets has their common pivots even earlier.
+            nearer = n - -(-2 * part * n // (part + whole)) + meet
+            at = np.arange(len(pivots)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+            row = (pivots >> np.uint64(32)).astype(np.int64) % buckets * 2 + (at < np.repeat(nearer, lengths))
+            order = np.argsort(row, kind="stable")
+            first = np.flatnonzero(np.diff(row[order], prepend=-1))
+            sets = np.repeat(batch.column("node").to_numpy().view(np.uint64), lengths)[order]
+            offsets = pa.array([*first, len(order)], pa.int32())
+            columns = {"pivots": pivots[order].astype(np.uint32).view(np.int32), "low": sets.astype(np.uint32).view(np.int32),
+                       "high": (sets >> np.uint64(32)).astype(np.uint16).view(np.int16)}
+            yield pa.record_batch({"bucket": row[order][first] // 2, "near": pa.array(row[order][first] % 2 == 1),
+                                   **{c: pa.ListArray.from_arrays(offsets, pa.array(v)) for c, v in columns.items()}})
+
+    return rows.mapInArrow(run, "bucket long, near boolean, pivots array<int>, low array<int>, high array<short>")
+
+
+def _common_pivots(table: pa.Table) -> pa.Table:
+    """The pivots of a bucket that several sets have, once for each of these sets."""
+    pivots, low, high = (table.column(c).combine_chunks().flatten().to_numpy() for c in ("pivots", "low", "high"))
+    near = np.repeat(table.column("near").to_numpy(), pc.list_value_length(table.column("pivots")).to_numpy())
+    order = np.argsort(pivots)
+    same = np.diff(pivots[order]) == 0
+    order = order[np.append(same, False) | np.insert(same, 0, False)]
+    pivots, near = pivots[order], near[order]
+    sets = low[order].view(np.uint32).astype(np.int64) | high[order].view(np.uint16).astype(np.int64) << 32
+    # Equal sets of several tasks count once.
+    order = np.lexsort((sets, pivots))
+    order = order[(np.diff(pivots[order], prepend=0) != 0) | (np.diff(sets[order], prepend=-1) != 0)]
+    same = np.diff(pivots[order]) == 0
+    order = order[np.append(same, False) | np.insert(same, 0, False)] if len(order) else order
+    bucket = table.column("bucket")[0].as_py()
+    return pa.table({"pivot": pivots[order].view(np.uint32).astype(np.int64) | bucket << 32, "set": sets[order], "near": pa.array(near[order], pa.bool_())})
+
+
+def _is_set(number: str) -> Column:
+    """Whether a set's number in packed rows is that of `node`."""
+    return F.col(number) == F.col("node").bitwiseAND(F.lit((1 << SET_BITS) - 1))
+
+
+def _neighbourhoods(described: DataFrame, similarity: tuple[int, int], texts: DataFrame | None = None, choose: Callable = iter) -> DataFrame:
     """Sets that may be linked, directly or through others: `node, area`.
 
-    Takes `node, n, meet, pivots`. Two linked sets have at least `meet` pivots in common,
+    Takes `node, n, meet, pivots`; the pivots may come from `texts` by `choose` instead. Nearly all pivots belong to one set alone, so they are moved in a packed form that
+    only serves to find the others. Two linked sets have at least `meet` pivots in common,
     by the number of the smaller set. If one of those has a large region, its chain connects
     them; otherwise they are counted as a pair in `meet` small regions.
     """
     part, whole = similarity
-    # The smaller of two linked sets has their common pivots even earlier.
-    nearer = F.col("n") - F.ceil(F.col("n") * 2 * part / (part + whole)) + F.col("meet")
-    copies = described.where("pivots is not null").select("node", "n", "meet", nearer.alias("nearer"), F.posexplode("pivots").alias("at", "pivot"))
-    copies = copies.select("pivot", "node", F.col("n").cast("int").alias("n"), F.when(F.col("at") < F.col("nearer"), F.col("meet")).alias("near"))
+    buckets = partitions(described) + (described.agg(F.sum("n")).first()[0] or 0) // BUCKET_SHINGLES
+    common = (_packed(described if texts is None else texts, similarity, buckets, choose)
+              .groupBy("bucket").applyInArrow(_common_pivots, "pivot long, set long, near boolean"))
+    sets = described.where("node is not null").groupBy("node").agg(F.max("n").cast("int").alias("n"), F.max("meet").alias("meet"))
+    # Even with the smallest set that it can be linked with, a set has more pivots in common than this.
+    fewest = (F.col("meet") - 1) * part / whole
+    times = F.count("*").over(Window.partitionBy("set"))
+    members = (common.withColumn("times", times).join(sets, _is_set("set")).where(F.col("times") > fewest)
+               .select("pivot", "node", "n", F.when(F.col("near"), F.col("meet")).alias("near")))
     region = Window.partitionBy("pivot").orderBy("n", "node")
-    # Equal sets of several tasks count once, and most pivots belong to one set alone.
-    members = (copies.withColumns({"before": F.lag("node").over(region), "after": F.lead("node").over(region)})
-               .where("(before is null and after is not null) or before != node"))
     # In ascending order of size, a set can only be linked with earlier ones if one of those near the pivot is large enough.
     earlier = region.rowsBetween(Window.unboundedPreceding, -1)
     members = members.withColumns({
@@ -254,43 +316,51 @@ def _grouped(documents: DataFrame, similarity: tuple[int, int], block: int) -> t
     part, whole = similarity
     frequent = texts.sparkSession.sparkContext.broadcast(frequent_shingles(texts))
 
+    def meeting(n: int) -> int:
+        return min(1 + n // MEET_EVERY, -(-2 * part * n // (part + whole)))
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            sets = list(shingle_sets(words(batch.column("text"), fold_case=True), SHINGLE_WORDS))
+            yield pa.record_batch({"doc_id": batch.column("doc_id"), "key": batch.column("key"),
+                                   "node": pa.array([set_number(s) if len(s) else None for s in sets], pa.int64()),
+                                   "n": pa.array([len(s) for s in sets], pa.int64()), "meet": pa.array([meeting(len(s)) for s in sets], pa.int32())})
+
+    def choose_pivots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hot, counts = frequent.value["shingles"], frequent.value["counts"]
         seen: set[int] = set()
         for batch in slices(batches, "text"):
             node, size, meet, pivots = [], [], [], []
             for s in shingle_sets(words(batch.column("text"), fold_case=True), SHINGLE_WORDS):
-                number = set_number(s) if len(s) else None
-                node.append(number)
-                size.append(len(s))
-                meet.append(min(1 + len(s) // MEET_EVERY, -(-2 * part * len(s) // (part + whole))))
-                if number is None or number in seen:
-                    pivots.append(None)
+                if not len(s) or (number := set_number(s)) in seen:
                     continue
                 seen.add(number)
+                node.append(number)
+                size.append(len(s))
+                meet.append(meeting(len(s)))
                 window = len(s) - -(-part * len(s) // whole) + meet[-1]
                 if len(hot):
                     place = np.minimum(np.searchsorted(hot, s), len(hot) - 1)
                     rank = np.where(hot[place] == s, counts[place], 0)
                     s = s[np.argsort(rank, kind="stable")] if rank.any() else s
                 pivots.append(s[:window].view(np.int64))
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "key": batch.column("key"), "node": pa.array(node, pa.int64()),
-                                   "n": pa.array(size, pa.int64()), "meet": pa.array(meet, pa.int32()), "pivots": pa.array(pivots, pa.list_(pa.int64()))})
+            yield pa.record_batch({"node": pa.array(node, pa.int64()), "n": pa.array(size, pa.int64()), "meet": pa.array(meet, pa.int32()),
+                                   "pivots": pa.array(pivots, pa.list_(pa.int64()))})
 
-    described = stored(texts.mapInArrow(describe, "doc_id long, key long, node long, n long, meet int, pivots array<long>"), "shingle-sets")
+    described = stored(texts.mapInArrow(describe, "doc_id long, key long, node long, n long, meet int"), "shingle-sets")
 
-    near = _neighbourhoods(described, similarity)
-    nodes = described.where("node is not null").groupBy("node").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "key")).alias("lowest"))
+    near = _neighbourhoods(described, similarity, texts.select("text"), choose_pivots)
+    nodes = described.where("node is not null").groupBy("node").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "key")).alias("lowest"), F.max("n").alias("n"))
     areas = near.groupBy("area").agg(F.count("*").alias("members"))
     wanted = nodes.join(near, "node").join(areas, "area").select(
-        F.col("lowest.key").alias("wanted"), "node", "area", "members")
+        F.col("lowest.key").alias("wanted"), "node", "n", "area", "members")
 
     # One text for each node, also where rows repeat.
     found = stored(maybe_among(texts.select("key", "text"), "key", wanted, "wanted").dropDuplicates(["key"])
-                   .join(wanted, F.col("key") == F.col("wanted")).select("text", "node", "area", "members"), "neighbourhoods")
+                   .join(wanted, F.col("key") == F.col("wanted")).select("text", "node", "n", "area", "members"), "neighbourhoods")
     crowded = _without_loners(found.where(F.col("members") > block), similarity)
     sizes = crowded.groupBy("area").agg(F.count("*").alias("left"))
-    members = (found.where(F.col("members") <= block)
+    members = (found.where(F.col("members") <= block).select("text", "node", "area", "members")
                .union(crowded.join(sizes, "area").select("text", "node", "area", "left"))
                .withColumn("blocks", F.ceil(F.col("members") / block))
                .withColumn("block", F.pmod(F.xxhash64("node"), "blocks")))
