@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,14 @@ BATCH_COLUMN = "batch"
 MAX_FILE_AGE = "36500d"
 # Every micro-batch has costs of its own, so their number follows the size of what landed, not the number of files.
 BATCH_BYTES = 4 << 30
+# State in RocksDB, whose memory is bounded for all partitions of an executor together.
+DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    # Counting a store's keys would cost one more look-up for each row.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -64,6 +73,26 @@ def batch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None =
     return run
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started in here keep their state on the executors' disks, not in their heaps.
+
+    This is for state that grows with the rows. A stream that resumes keeps
+    the kind of state that its checkpoint was begun with.
+    """
+    before = {key: spark.conf.get(key, None) for key in DISK_STATE}
+    try:
+        for key, value in DISK_STATE.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process everything that has landed so far, then stop; progress stays in `checkpoint`."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

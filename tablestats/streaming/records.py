@@ -19,6 +19,7 @@ from tablestats.streaming.common import (
     file_reader,
     latest_per_key,
     run_available,
+    state_on_disk,
     write_batch,
 )
 
@@ -34,7 +35,8 @@ def dedup_stream(spark: SparkSession, source: str, out_dir: str,
     """Append each distinct row once to `<out_dir>/output` (Parquet, exactly once).
 
     The fingerprints of rows already passed are state kept in the checkpoint,
-    so a repeat arriving after a restart is still dropped.
+    so a repeat arriving after a restart is still dropped. They are kept on disk,
+    since there is one for each distinct row.
     """
     folders = StreamFolders.under(out_dir)
     rows = record_stream(spark, source, files_per_trigger=files_per_trigger)
@@ -42,7 +44,8 @@ def dedup_stream(spark: SparkSession, source: str, out_dir: str,
     keyed = rows.withColumn("_fingerprint", row_fingerprint(cols))
     distinct = keyed.dropDuplicates(["_fingerprint"]).select(*cols)
     writer = distinct.writeStream.format("parquet").option("path", folders.output).outputMode("append")
-    run_available(writer, folders.checkpoint)
+    with state_on_disk(spark):
+        run_available(writer, folders.checkpoint)
 
 
 def deduplicated_records(spark: SparkSession, out_dir: str) -> DataFrame:

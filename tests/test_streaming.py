@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import os
 import tempfile
 
-from tablestats.schema import FLIGHT_FIELDS
-from tablestats.streaming import landed
+from tablestats.schema import FLIGHT_FIELDS, ontime_schema
+from tablestats.streaming import landed, records
 
 
 def _line(origin, arr, dow=3, dist=1000):
@@ -66,3 +67,23 @@ def test_refit_after_each_file_of_a_batch(spark):
     assert landed.refits(spark, out).where("files = 4").first().n == 15
     assert {r.term: round(r.estimate, 6) for r in landed.current_fit(spark, out).collect()} == {
         "x0": 10, "x1": 1, "x2": 2, "x3": 4, "x4": 6, "x5": 8, "x6": 10, "x7": 12}
+
+
+def _state_store(out):
+    """The kind of state that a stream's checkpoint was begun with."""
+    with open(f"{out}/checkpoint/offsets/0") as f:
+        return json.loads(f.read().splitlines()[1])["conf"]["spark.sql.streaming.stateStore.providerClass"]
+
+
+def test_seen_rows_are_remembered_on_disk(spark):
+    """Fingerprints of all distinct rows outgrow the memory, and a repeat is dropped after a restart, too."""
+    source, out = tempfile.mkdtemp(prefix="run-records-"), tempfile.mkdtemp(prefix="run-dedup-")
+    row = {f.name: None for f in ontime_schema()}
+    first, second = ({**row, "Year": 1990, "FlightNum": n} for n in (1, 2))
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    for rows in ([first, first], [first, second, row]):
+        spark.createDataFrame(rows, ontime_schema()).write.mode("append").parquet(source)
+        records.dedup_stream(spark, source, out)
+    assert sorted(str(r.FlightNum) for r in records.deduplicated_records(spark, out).collect()) == ["1", "2", "None"]
+    assert _state_store(out).endswith("RocksDBStateStoreProvider")
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
