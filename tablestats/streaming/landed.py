@@ -17,6 +17,7 @@ from tablestats.streaming.common import (
     latest_per_key,
     read_batches,
     run_available,
+    state_on_disk,
     write_batch,
 )
 
@@ -87,7 +88,8 @@ def route_histogram_stream(spark: SparkSession, landing: str, out_dir: str,
 
     The state is one counter per distinct (route, kind, value), so exact
     medians can be read at any time without keeping rows. A missing value is
-    counted too, so routes with no delay still appear.
+    counted too, so routes with no delay still appear. The counters are kept
+    on disk: with many thin routes there is nearly one for each delay.
     """
     folders = StreamFolders.under(out_dir)
     data = _data_lines(landed_line_stream(spark, landing, files_per_trigger))
@@ -102,7 +104,8 @@ def route_histogram_stream(spark: SparkSession, landing: str, out_dir: str,
                           F.col("_m.value").alias("value")).agg(F.count(F.lit(1)).alias("n"))
     writer = hist.writeStream.outputMode("update").foreachBatch(
         lambda b, i: write_batch(b, folders.output, i))
-    run_available(writer, folders.checkpoint)
+    with state_on_disk(spark):
+        run_available(writer, folders.checkpoint)
 
 
 def _int_field(name):

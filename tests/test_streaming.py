@@ -87,3 +87,15 @@ def test_seen_rows_are_remembered_on_disk(spark):
     assert sorted(str(r.FlightNum) for r in records.deduplicated_records(spark, out).collect()) == ["1", "2", "None"]
     assert _state_store(out).endswith("RocksDBStateStoreProvider")
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
+
+
+def test_delay_counters_are_kept_on_disk(spark):
+    """There may be nearly as many counters as delays; medians stay exact after a restart."""
+    landing, out = tempfile.mkdtemp(prefix="run-landing-"), tempfile.mkdtemp(prefix="run-medians-")
+    _land(landing, "a.csv", [_line("SFO", 5), _line("SFO", 9)], 1000)
+    landed.route_histogram_stream(spark, landing, out)
+    _land(landing, "b.csv", [_line("SFO", 9), _line("SFO", "NA"), _line("ATL", "NA")], 2000)
+    landed.route_histogram_stream(spark, landing, out)
+    medians = {r.route_key: (r.median_arr, r.median_dep) for r in landed.current_route_medians(spark, out).collect()}
+    assert medians == {"DL-1-SFO-PHL": (9, 1), "DL-1-ATL-PHL": (None, 1)}
+    assert _state_store(out).endswith("RocksDBStateStoreProvider")
