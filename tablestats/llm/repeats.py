@@ -2,11 +2,13 @@
 
 Seeds are runs of eight words, thinned out by winnowing: of all seeds in a window
 of twenty words the one with the smallest hash stays, so equal windows keep equal
-seeds. Joining the corpus on seeds shows where text may repeat. A seed is extended
+seeds. Bringing equal seeds together shows where text may repeat. A seed is extended
 both ways as far as a window with it can reach. Where the whole surroundings equal
 earlier ones, all of it repeats. Only the other occurrences, those at the edges of
-a match, are extended window by window. Nothing is compared pair by pair, so a
-passage that very many documents share costs one row for each of its seeds.
+a match, are extended window by window. Nothing is compared pair by pair.
+
+Seeds and windows are moved once. What a few megabytes of text show by themselves is
+settled before that, so a passage that very many documents share doesn't meet in one task.
 """
 
 from __future__ import annotations
@@ -15,14 +17,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablestats.llm.hashing import Words, mix, powers, slices, windows, words
-from tablestats.llm.tables import maybe_among, stored
+from tablestats.llm.tables import stored
 
 WINDOW_WORDS = 20
 SEED_WORDS = 8
+#: Different surroundings of one seed that a slice of text sends on; the others count as edges of a match.
+SENT_KINDS = 8
+SPOTS = "key long, around long, doc long, content int, at int, whole boolean"
 _STEP = np.uint64(0xA24BAED4963EE407)
 _BACK = np.uint64(pow(0xA24BAED4963EE407, -1, 2 ** 64))
 
@@ -55,6 +60,42 @@ def seeds(w: Words, window: int, seed: int) -> Iterator[tuple[int, np.ndarray, n
         yield i, chosen, own[chosen], around
 
 
+def spots(key: np.ndarray, around: np.ndarray, doc: np.ndarray, content: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
+    """Occurrences of hashes in one slice of text, as rows of `SPOTS`.
+
+    `whole` is true where the slice has the same hash in the same surroundings
+    earlier, and false where it has the hash in many other surroundings. It is null
+    where other slices have to be asked. Only those rows keep their hash as `key`;
+    the settled ones get keys of their own, which spreads them over all tasks.
+    """
+    order = np.lexsort((at, content, doc, around, key))
+    key, around, doc, content, at = (x[order] for x in (key, around, doc, content, at))
+
+    def new(*columns: np.ndarray) -> np.ndarray:
+        changed = np.ones(len(key), bool)
+        changed[1:] = np.any([x[1:] != x[:-1] for x in columns], axis=0)
+        return changed
+
+    new_kind = new(key, around)
+    kinds = np.cumsum(new_kind)
+    ask = new_kind & (kinds - np.maximum.accumulate(np.where(new(key), kinds, 0)) < SENT_KINDS)
+    own = mix(mix(mix(doc.astype(np.uint64)) + content.astype(np.uint64)) + at.astype(np.uint64))
+    kept = new(key, around, doc, content, at)
+    columns = [np.where(ask, key, own).view(np.int64), around.view(np.int64), doc, content, at]
+    return pa.RecordBatch.from_arrays([*(pa.array(x[kept]) for x in columns), pa.array(~new_kind[kept], mask=ask[kept])],
+                                      ["key", "around", "doc", "content", "at", "whole"])
+
+
+def repeated(found: DataFrame) -> DataFrame:
+    """Of all `SPOTS`, those whose hash occurs elsewhere: `whole` if earlier in the same surroundings."""
+    place, same_key = F.struct("doc", "content", "at"), Window.partitionBy("key")
+    return (found.repartition("key")
+            .withColumn("first", F.min(place).over(Window.partitionBy("key", "around")))
+            .withColumn("varies", F.min("around").over(same_key) != F.max("around").over(same_key))
+            .where(F.col("whole").isNotNull() | (place != F.col("first")) | F.col("varies"))
+            .select("doc", "content", "at", F.coalesce("whole", place != F.col("first")).alias("whole")))
+
+
 def remove_repeats(documents: DataFrame, window: int = WINDOW_WORDS, seed: int = SEED_WORDS) -> DataFrame:
     """Drop every word that lies in a run of `window` words which occurs earlier.
 
@@ -71,49 +112,33 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW_WORDS, seed: int =
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             rows = list(seeds(words(batch.column("text")), window, seed))
-            if not rows:
-                continue
-            owner = np.repeat([r[0] for r in rows], [len(r[1]) for r in rows])
-            yield pa.record_batch({
-                "seed": np.concatenate([r[2] for r in rows]).view(np.int64), "around": np.concatenate([r[3] for r in rows]).view(np.int64),
-                "doc": batch.column("doc").take(pa.array(owner)), "content": batch.column("content").take(pa.array(owner)),
-                "at": np.concatenate([r[1] for r in rows]).astype(np.int32)})
-
-    found = texts.select("doc", "content", "text").mapInArrow(find, "seed long, around long, doc long, content int, at int")
-    place = F.struct("doc", "content", "at")
-    kinds = found.groupBy("seed", "around").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-    spread = kinds.groupBy("seed").agg(F.count("*").alias("kinds"), F.sum("n").alias("all")).where(F.col("all") > 1).drop("all")
-    repeated = stored(kinds.join(spread, "seed").where("n > 1 or kinds > 1")
-                      .select(F.col("around").alias("a"), "first", "kinds"), "repeated")
-    matches = (maybe_among(found.drop("seed"), "around", repeated, "a").join(repeated, F.col("around") == F.col("a"))
-               .withColumn("whole", place != F.col("first")).where("whole or kinds > 1")
-               .groupBy("doc", "content").agg(F.collect_set(F.when(F.col("whole"), F.col("at"))).alias("whole"),
-                                              F.collect_set(F.when(~F.col("whole"), F.col("at"))).alias("edges"))
-               .select(F.col("doc").alias("d"), F.col("content").alias("c"), "whole", "edges"))
-    matches = stored(matches, "matches")
+            if rows:
+                owner = np.repeat([r[0] for r in rows], [len(r[1]) for r in rows])
+                at, key, around = (np.concatenate([r[i] for r in rows]) for i in (1, 2, 3))
+                yield spots(key, around, batch.column("doc").to_numpy()[owner], batch.column("content").to_numpy()[owner], at.astype(np.int32))
+
+    matches = stored(repeated(texts.select("doc", "content", "text").mapInArrow(find, SPOTS))
+                     .groupBy(F.col("doc").alias("d"), F.col("content").alias("c"))
+                     .agg(F.collect_set(F.when(F.col("whole"), F.col("at"))).alias("whole"),
+                          F.collect_set(F.when(~F.col("whole"), F.col("at"))).alias("edges")), "matches")
     matched = texts.join(matches, (F.col("doc") == F.col("d")) & (F.col("content") == F.col("c")), "left")
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             w = words(batch.column("text"))
-            grams = windows(w.hashes, window)
+            grams, owner, places = windows(w.hashes, window), [], []
             for i, edges in enumerate(batch.column("edges")):
-                if not edges.is_valid or not len(edges):
-                    continue
-                a, b = w.first[i], w.first[i + 1]
                 starts = np.unique(edges.values.to_numpy()[:, None] - np.arange(window - seed + 1)[None, :])
-                starts = starts[(starts >= 0) & (starts <= b - a - window)]
-                same = np.full(len(starts), i)
-                yield pa.record_batch({"window": grams[a + starts].view(np.int64), "doc": batch.column("doc").take(pa.array(same)),
-                                       "content": batch.column("content").take(pa.array(same)), "at": starts.astype(np.int32)})
-
-    edges = matches.where(F.size("edges") > 0)
-    runs = stored(maybe_among(texts, "doc", edges, "d").join(edges, (F.col("doc") == F.col("d")) & (F.col("content") == F.col("c")))
-                  .select("doc", "content", "text", "edges").mapInArrow(extend, "window long, doc long, content int, at int"), "windows")
-    firsts = (runs.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
-              .select(F.col("window").alias("w"), "first"))
-    later = (runs.join(firsts, F.col("window") == F.col("w")).where(place != F.col("first"))
-             .groupBy("doc", "content").agg(F.collect_set("at").alias("starts")).select(F.col("doc").alias("ld"), F.col("content").alias("lc"), "starts"))
+                places.append(starts[(starts >= 0) & (starts <= w.first[i + 1] - w.first[i] - window)])
+                owner.append(np.full(len(places[-1]), i))
+            at, owner = np.concatenate(places), np.concatenate(owner)
+            key = grams[w.first[owner] + at]
+            yield spots(key, np.zeros_like(key), batch.column("doc").to_numpy()[owner], batch.column("content").to_numpy()[owner], at.astype(np.int32))
+
+    # With the same columns as below, the texts are moved once for both.
+    edges = matched.where(F.size("edges") > 0).select(*texts.columns, "edges")
+    later = (repeated(edges.mapInArrow(extend, SPOTS)).where("whole").groupBy(F.col("doc").alias("ld"), F.col("content").alias("lc"))
+             .agg(F.collect_set("at").alias("starts")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
